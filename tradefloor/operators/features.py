@@ -83,8 +83,13 @@ def dashboard_features(bars: DataFrame, previous: bool = False) -> DataFrame:
     return out.select(*DASHBOARD_COLUMNS, *extra)
 
 
-def model_features(bars: DataFrame) -> DataFrame:
-    """Unfilled feature table for the direction models; incomplete rows dropped."""
+def model_features(bars: DataFrame, horizon: int | None = None, keep_close: bool = False) -> DataFrame:
+    """Unfilled feature table for the direction models; incomplete rows dropped.
+
+    With ``horizon``, ``label`` is the direction of the bar ``horizon`` bars
+    later, taken from the full bar series before incomplete rows are dropped
+    (NULL on the last bars, which stay in the table for prediction).
+    """
     base = bars.select("symbol", "date", "close", "volume")
     n_bars = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
     out = with_returns(base).withColumn("_n", n_bars).where(F.col("_n") >= MODEL_MIN_BARS)
@@ -93,13 +98,27 @@ def model_features(bars: DataFrame) -> DataFrame:
     out = with_volume_ratio(out)
     out = with_bollinger(out, sample=True).withColumnRenamed("upper", "bb_upper").withColumnRenamed("lower", "bb_lower")
     out = with_calendar(out)
+    extra = []
+    if horizon is not None:
+        out = out.withColumn("label", _future_direction(horizon))
+        extra.append("label")
     pre = [c for c in MODEL_COLUMNS if c not in ("macd", "signal", "hist")]
-    out = with_recurrences(out.select(*pre, "close"), ["macd", "signal", "hist"])
-    return out.select(*MODEL_COLUMNS).na.drop(how="any")
+    out = with_recurrences(out.select(*pre, "close", *extra), ["macd", "signal", "hist"])
+    kept = out.select(*MODEL_COLUMNS, *(["close"] if keep_close else []), *extra)
+    return kept.na.drop(how="any", subset=MODEL_COLUMNS)
+
 
+def _future_direction(horizon: int) -> Column:
+    if horizon == 0:
+        return F.col("direction").cast("int")
+    return F.lead("direction", horizon).over(series_window()).cast("int")
 
-def screener_features(bars: DataFrame, price: str | None = None) -> DataFrame:
-    """The screener's ten inputs per bar from the model price (adjusted close when present)."""
+
+def screener_features(bars: DataFrame, price: str | None = None, horizon: int | None = None) -> DataFrame:
+    """The screener's ten inputs per bar from the model price (adjusted close when present).
+
+    With ``horizon``, adds ``label`` as in ``model_features``.
+    """
     basis = price or ("adj_close" if "adj_close" in bars.columns else "close")
     base = bars.select("symbol", "date", F.col(basis).alias("price"))
     out = with_lags(with_returns(base, price="price"))
@@ -109,10 +128,14 @@ def screener_features(bars: DataFrame, price: str | None = None) -> DataFrame:
     out = out.withColumn("ratio_sma200", safe_div(F.col("price"), F.col("sma200")))
     out = with_volatility(out)
     out = with_bollinger(out, sample=True, price="price")
+    extra = []
+    if horizon is not None:
+        out = out.withColumn("label", _future_direction(horizon))
+        extra.append("label")
     pre = ["symbol", "date", "price", "direction", "ret", *[c for c in SCREENER_INPUTS if c not in ("macd", "macd_hist")]]
-    out = with_recurrences(out.select(*pre), ["macd", "hist"], price="price", names={"hist": "macd_hist"})
+    out = with_recurrences(out.select(*pre, *extra), ["macd", "hist"], price="price", names={"hist": "macd_hist"})
     cols = ["ret", *SCREENER_INPUTS]
-    return out.select("symbol", "date", "price", "direction", *cols).na.drop(how="any", subset=cols)
+    return out.select("symbol", "date", "price", "direction", *cols, *extra).na.drop(how="any", subset=cols)
 
 
 def usable_features(bars: DataFrame) -> DataFrame:

@@ -1,0 +1,352 @@
+"""Small per-group direction classifiers, fitted inside ``applyInPandas`` tasks.
+
+Each symbol gets its own model, as in the single-symbol workflow being
+scaled out; Spark distributes the symbols over executors and each group is
+one symbol's daily history (bounded by the calendar).  The learners are
+deliberately compact: histogram-binned trees grown level by level with
+``numpy.bincount`` (forest, gradient boosting, regularised boosting), an L2
+logistic regression solved by Newton steps, and an RBF-kernel classifier
+approximated with random Fourier features (Rahimi and Recht, 2007) and
+calibrated with a logistic fit of its margin.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+N_BINS = 32
+MAX_TREE_DEPTH = 30
+
+
+# Features ------------------------------------------------------------------------
+
+
+def robust_params(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Median and interquartile range per column (linear interpolation); IQR 0 becomes 1."""
+    q1, med, q3 = np.percentile(x, [25, 50, 75], axis=0)
+    iqr = q3 - q1
+    iqr[iqr == 0] = 1.0
+    return med, iqr
+
+
+def bin_edges(x: np.ndarray, n_bins: int = N_BINS) -> list[np.ndarray]:
+    qs = np.linspace(0, 100, n_bins + 1)[1:-1]
+    return [np.unique(np.percentile(x[:, j], qs)) for j in range(x.shape[1])]
+
+
+def apply_bins(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    return np.stack([np.searchsorted(edges[j], x[:, j], side="right") for j in range(x.shape[1])], axis=1).astype(np.int64)
+
+
+# Trees ---------------------------------------------------------------------------
+
+
+@dataclass
+class Tree:
+    feature: list[int] = field(default_factory=list)
+    split_bin: list[int] = field(default_factory=list)
+    left: list[int] = field(default_factory=list)
+    right: list[int] = field(default_factory=list)
+    value: list[float] = field(default_factory=list)
+
+    def add(self, value: float) -> int:
+        self.feature.append(-1)
+        self.split_bin.append(0)
+        self.left.append(-1)
+        self.right.append(-1)
+        self.value.append(value)
+        return len(self.value) - 1
+
+    def freeze(self) -> None:
+        self.feature_a = np.asarray(self.feature)
+        self.bin_a = np.asarray(self.split_bin)
+        self.left_a = np.asarray(self.left)
+        self.right_a = np.asarray(self.right)
+        self.value_a = np.asarray(self.value)
+
+    def predict(self, xb: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(xb), dtype=np.int64)
+        for _ in range(MAX_TREE_DEPTH + 1):
+            f = self.feature_a[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            go_left = xb[np.arange(len(xb)), np.where(inner, f, 0)] <= self.bin_a[node]
+            node = np.where(inner, np.where(go_left, self.left_a[node], self.right_a[node]), node)
+        return self.value_a[node]
+
+
+def grow_tree(
+    xb: np.ndarray,
+    stat_a: np.ndarray,
+    stat_b: np.ndarray,
+    weight: np.ndarray,
+    *,
+    kind: str,
+    max_depth: int,
+    min_split: int,
+    max_features: int,
+    rng: np.random.Generator,
+    reg_lambda: float = 0.0,
+    min_gain: float = 0.0,
+    importances: np.ndarray | None = None,
+) -> Tree:
+    """Grow one tree level by level on binned features.
+
+    ``kind='gini'``: stat_a = weighted positives, stat_b = weights; leaves hold
+    the positive share.  ``kind='newton'``: stat_a = gradients, stat_b =
+    hessians; leaves hold -G / (H + lambda).
+    """
+    n, n_feat = xb.shape
+    tree = Tree()
+
+    def leaf_value(a: float, b: float) -> float:
+        if kind == "gini":
+            return a / b if b > 0 else 0.5
+        return -a / (b + reg_lambda) if (b + reg_lambda) > 0 else 0.0
+
+    live = weight > 0
+    rows = np.nonzero(live)[0]
+    root = tree.add(leaf_value(stat_a[rows].sum(), stat_b[rows].sum()))
+    frontier = [(root, rows)]
+    depth = 0
+    n_bins = int(xb.max()) + 1 if n else 1
+    while frontier and depth < max_depth:
+        splittable = [(node, r) for node, r in frontier if weight[r].sum() >= min_split and len(r) >= 2]
+        if not splittable:
+            break
+        k = len(splittable)
+        node_ids = np.concatenate([np.full(len(r), i) for i, (_, r) in enumerate(splittable)])
+        all_rows = np.concatenate([r for _, r in splittable])
+        xs = xb[all_rows]
+        base_idx = (node_ids[:, None] * n_feat + np.arange(n_feat)[None, :]) * n_bins + xs
+        size = k * n_feat * n_bins
+        ha = np.bincount(base_idx.ravel(), weights=np.repeat(stat_a[all_rows], n_feat), minlength=size).reshape(k, n_feat, n_bins)
+        hb = np.bincount(base_idx.ravel(), weights=np.repeat(stat_b[all_rows], n_feat), minlength=size).reshape(k, n_feat, n_bins)
+        hw = np.bincount(base_idx.ravel(), weights=np.repeat(weight[all_rows], n_feat), minlength=size).reshape(k, n_feat, n_bins)
+        la, lb, lw = np.cumsum(ha, axis=2), np.cumsum(hb, axis=2), np.cumsum(hw, axis=2)
+        ta, tb, tw = la[:, :, -1:], lb[:, :, -1:], lw[:, :, -1:]
+        ra, rb, rw = ta - la, tb - lb, tw - lw
+        with np.errstate(divide="ignore", invalid="ignore"):
+            if kind == "gini":
+                def purity(a, b):
+                    return np.where(b > 0, (a * a + (b - a) * (b - a)) / b, 0.0)
+                gain = purity(la, lb) + purity(ra, rb) - purity(ta, tb)
+            else:
+                def score(a, b):
+                    return np.where(b + reg_lambda > 0, a * a / (b + reg_lambda), 0.0)
+                gain = 0.5 * (score(la, lb) + score(ra, rb) - score(ta, tb))
+        valid = (lw > 0) & (rw > 0)
+        if max_features < n_feat:
+            chosen = np.argsort(rng.random((k, n_feat)), axis=1)[:, :max_features]
+            mask = np.zeros((k, n_feat), dtype=bool)
+            np.put_along_axis(mask, chosen, True, axis=1)
+            valid &= mask[:, :, None]
+        gain = np.where(valid, gain, -np.inf)
+        flat = gain.reshape(k, -1)
+        best = flat.argmax(axis=1)
+        best_gain = flat[np.arange(k), best]
+        do_split = np.isfinite(best_gain) & (best_gain > max(min_gain, 1e-12))
+        if not do_split.any():
+            break
+        best_f, best_b = np.divmod(best, n_bins)
+        keep = do_split[node_ids]
+        rows_k, ids_k = all_rows[keep], node_ids[keep]
+        go_left = xb[rows_k, best_f[ids_k]] <= best_b[ids_k]
+        child = 2 * ids_k + np.where(go_left, 0, 1)
+        order = np.argsort(child, kind="stable")
+        rows_sorted, child_sorted = rows_k[order], child[order]
+        n_child = 2 * k
+        sum_a = np.bincount(child, weights=stat_a[rows_k], minlength=n_child)
+        sum_b = np.bincount(child, weights=stat_b[rows_k], minlength=n_child)
+        bounds = np.searchsorted(child_sorted, np.arange(n_child + 1))
+        next_frontier = []
+        for i in np.nonzero(do_split)[0]:
+            node = splittable[i][0]
+            f, b = int(best_f[i]), int(best_b[i])
+            left = tree.add(leaf_value(sum_a[2 * i], sum_b[2 * i]))
+            right = tree.add(leaf_value(sum_a[2 * i + 1], sum_b[2 * i + 1]))
+            tree.feature[node], tree.split_bin[node] = f, b
+            tree.left[node], tree.right[node] = left, right
+            if importances is not None:
+                importances[f] += best_gain[i]
+            next_frontier.append((left, rows_sorted[bounds[2 * i]:bounds[2 * i + 1]]))
+            next_frontier.append((right, rows_sorted[bounds[2 * i + 1]:bounds[2 * i + 2]]))
+        frontier = next_frontier
+        depth += 1
+    tree.freeze()
+    return tree
+
+
+# Models --------------------------------------------------------------------------
+
+
+class Forest:
+    """Bootstrap forest of Gini trees with sqrt(features) candidates per split."""
+
+    tree_based = True
+
+    def __init__(self, n_trees: int = 100, max_depth: int | None = 10, min_split: int = 2, seed: int = 42):
+        self.n_trees, self.max_depth, self.min_split, self.seed = n_trees, max_depth or MAX_TREE_DEPTH, min_split, seed
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> "Forest":
+        rng = np.random.default_rng(self.seed)
+        self.edges = bin_edges(x)
+        xb = apply_bins(x, self.edges)
+        n, n_feat = x.shape
+        self.importances = np.zeros(n_feat)
+        self.trees = []
+        for _ in range(self.n_trees):
+            w = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
+            imp = np.zeros(n_feat)
+            self.trees.append(grow_tree(
+                xb, w * y, w, w, kind="gini", max_depth=self.max_depth, min_split=self.min_split,
+                max_features=max(1, int(np.sqrt(n_feat))), rng=rng, importances=imp,
+            ))
+            if imp.sum() > 0:
+                self.importances += imp / imp.sum()
+        self.importances /= max(self.n_trees, 1)
+        return self
+
+    def predict_proba(self, x: np.ndarray) -> np.ndarray:
+        xb = apply_bins(x, self.edges)
+        return np.mean([t.predict(xb) for t in self.trees], axis=0)
+
+
+class Boosting:
+    """Gradient-boosted trees on log loss with Newton leaves.
+
+    ``subsample < 1``, ``reg_lambda`` and ``min_gain`` give the regularised
+    variant (row subsampling, L2 on leaf values, minimum split gain).
+    """
+
+    tree_based = True
+
+    def __init__(self, rounds: int = 100, max_depth: int = 5, rate: float = 0.1, subsample: float = 1.0,
+                 reg_lambda: float = 0.0, min_gain: float = 0.0, min_split: int = 2, seed: int = 42):
+        self.rounds, self.max_depth, self.rate = rounds, max_depth, rate
+        self.subsample, self.reg_lambda, self.min_gain, self.min_split, self.seed = subsample, reg_lambda, min_gain, min_split, seed
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> "Boosting":
+        rng = np.random.default_rng(self.seed)
+        self.edges = bin_edges(x)
+        xb = apply_bins(x, self.edges)
+        n, n_feat = x.shape
+        p0 = np.clip(y.mean(), 1e-6, 1 - 1e-6)
+        self.base = float(np.log(p0 / (1 - p0)))
+        raw = np.full(n, self.base)
+        self.importances = np.zeros(n_feat)
+        self.trees = []
+        for _ in range(self.rounds):
+            p = 1.0 / (1.0 + np.exp(-raw))
+            grad, hess = p - y, np.maximum(p * (1 - p), 1e-12)
+            w = np.ones(n) if self.subsample >= 1 else (rng.random(n) < self.subsample).astype(float)
+            tree = grow_tree(
+                xb, grad * w, hess * w, w, kind="newton", max_depth=self.max_depth, min_split=self.min_split,
+                max_features=n_feat, rng=rng, reg_lambda=self.reg_lambda, min_gain=self.min_gain,
+                importances=self.importances,
+            )
+            self.trees.append(tree)
+            raw = raw + self.rate * tree.predict(xb)
+        total = self.importances.sum()
+        if total > 0:
+            self.importances = self.importances / total
+        return self
+
+    def predict_proba(self, x: np.ndarray) -> np.ndarray:
+        xb = apply_bins(x, self.edges)
+        raw = self.base + self.rate * np.sum([t.predict(xb) for t in self.trees], axis=0)
+        return 1.0 / (1.0 + np.exp(-raw))
+
+
+def _logistic_newton(z: np.ndarray, y: np.ndarray, c: float, iters: int = 50) -> np.ndarray:
+    """Weights (intercept last) minimising 0.5*|w|^2 + C * sum(log loss); intercept unpenalised."""
+    a = np.hstack([z, np.ones((len(z), 1))])
+    w = np.zeros(a.shape[1])
+    reg = np.ones(a.shape[1]) / c
+    reg[-1] = 0.0
+    for _ in range(iters):
+        p = 1.0 / (1.0 + np.exp(-np.clip(a @ w, -35, 35)))
+        grad = a.T @ (p - y) + reg * w
+        hess = (a * (p * (1 - p))[:, None]).T @ a + np.diag(reg + 1e-9)
+        step = np.linalg.solve(hess, grad)
+        w -= step
+        if np.max(np.abs(step)) < 1e-8:
+            break
+    return w
+
+
+class Logistic:
+    """L2 logistic regression on robust-scaled features (inverse strength C)."""
+
+    tree_based = False
+
+    def __init__(self, c: float = 0.1):
+        self.c = c
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> "Logistic":
+        self.med, self.iqr = robust_params(x)
+        self.w = _logistic_newton((x - self.med) / self.iqr, y, self.c)
+        return self
+
+    def predict_proba(self, x: np.ndarray) -> np.ndarray:
+        a = np.hstack([(x - self.med) / self.iqr, np.ones((len(x), 1))])
+        return 1.0 / (1.0 + np.exp(-np.clip(a @ self.w, -35, 35)))
+
+
+class KernelClassifier:
+    """RBF-kernel classifier: random Fourier features, a linear L2 fit, Platt calibration.
+
+    The kernel width follows the common default 1 / (n_features * var(X)) on
+    robust-scaled inputs; C is the inverse regularisation strength.
+    """
+
+    tree_based = False
+
+    def __init__(self, c: float = 1.0, n_components: int = 300, seed: int = 42):
+        self.c, self.n_components, self.seed = c, n_components, seed
+
+    def _features(self, x: np.ndarray) -> np.ndarray:
+        z = (x - self.med) / self.iqr
+        return np.sqrt(2.0 / self.n_components) * np.cos(z @ self.omega + self.phase)
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> "KernelClassifier":
+        rng = np.random.default_rng(self.seed)
+        self.med, self.iqr = robust_params(x)
+        z = (x - self.med) / self.iqr
+        var = z.var()
+        gamma = 1.0 / (z.shape[1] * var) if var > 0 else 1.0
+        self.omega = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(z.shape[1], self.n_components))
+        self.phase = rng.uniform(0, 2 * np.pi, self.n_components)
+        feats = self._features(x)
+        self.w = _logistic_newton(feats, y, self.c)
+        margin = np.hstack([feats, np.ones((len(feats), 1))]) @ self.w
+        self.platt = _logistic_newton(margin[:, None], y, 1e6)
+        return self
+
+    def predict_proba(self, x: np.ndarray) -> np.ndarray:
+        margin = np.hstack([self._features(x), np.ones((len(x), 1))]) @ self.w
+        a = np.hstack([margin[:, None], np.ones((len(x), 1))])
+        return 1.0 / (1.0 + np.exp(-np.clip(a @ self.platt, -35, 35)))
+
+
+def make_model(name: str, **overrides):
+    """Direction model candidates by name, with the workflow's default settings."""
+    if name == "logistic":
+        return Logistic(c=overrides.get("c", 0.1))
+    if name == "forest":
+        return Forest(n_trees=overrides.get("n_trees", 100), max_depth=overrides.get("max_depth", 10),
+                      min_split=overrides.get("min_split", 20), seed=overrides.get("seed", 42))
+    if name == "boosted":
+        return Boosting(rounds=100, max_depth=5, rate=0.1, seed=42)
+    if name == "regularized_boosting":
+        return Boosting(rounds=100, max_depth=5, rate=0.1, subsample=0.8, reg_lambda=1.0, min_gain=1e-3, seed=42)
+    if name == "kernel":
+        return KernelClassifier(c=1.0, seed=42)
+    raise ValueError(f"unknown model {name}")
+
+
+CANDIDATES = ["logistic", "forest", "boosted", "regularized_boosting", "kernel"]
+TREE_MODELS = ["forest", "boosted", "regularized_boosting"]
