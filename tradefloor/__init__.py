@@ -10,3 +10,12 @@ snapshot synchronisation with Structured Streaming.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to Python workers by value, so per-group
+# steps (applyInPandas) run even where the package is not installed on the
+# executors.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

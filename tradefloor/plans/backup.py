@@ -116,3 +116,19 @@ def export_masked_query(spark: SparkSession, base: str) -> DataFrame:
     """What a backup of the store would hold, record by record."""
     tables = {t: read_table(spark, base, t) for t in ("products", "customers", "shop_orders", "staff")}
     return export_plan(tables)
+
+
+def restore_backup_query(spark: SparkSession, base: str) -> DataFrame:
+    """Round trip: export the store to a new backup, then restore it into fresh tables.
+
+    The scratch folder lies under the cluster's checkpoint folder when one is
+    set, else under a new local temporary folder.
+    """
+    from tradefloor.sources.tables import SCHEMAS
+    from tradefloor.streaming.snapshots import scratch_root
+
+    run = scratch_root(spark)
+    tables = {t: read_table(spark, base, t) for t in ("products", "customers", "shop_orders", "staff")}
+    folder = export_masked(spark, tables, os.path.join(run, "backups"))
+    schemas = {"products": SCHEMAS["products"], "customers": SCHEMAS["customers"], "orders": SCHEMAS["shop_orders"]}
+    return restore_backup(spark, folder, os.path.join(run, "restored"), schemas)
