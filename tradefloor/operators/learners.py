@@ -12,8 +12,6 @@ calibrated with a logistic fit of its margin.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 
 N_BINS = 32
@@ -43,42 +41,28 @@ def apply_bins(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
 # Trees ---------------------------------------------------------------------------
 
 
-@dataclass
-class Tree:
-    feature: list[int] = field(default_factory=list)
-    split_bin: list[int] = field(default_factory=list)
-    left: list[int] = field(default_factory=list)
-    right: list[int] = field(default_factory=list)
-    value: list[float] = field(default_factory=list)
-
-    def add(self, value: float) -> int:
-        self.feature.append(-1)
-        self.split_bin.append(0)
-        self.left.append(-1)
-        self.right.append(-1)
-        self.value.append(value)
-        return len(self.value) - 1
-
-    def freeze(self) -> None:
-        self.feature_a = np.asarray(self.feature)
-        self.bin_a = np.asarray(self.split_bin)
-        self.left_a = np.asarray(self.left)
-        self.right_a = np.asarray(self.right)
-        self.value_a = np.asarray(self.value)
-
-    def predict(self, xb: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(xb), dtype=np.int64)
+class Trees:
+    """A batch of binary trees stored as flat node arrays (children -1 at leaves)."""
+
+    def __init__(self, feature, split_bin, left, right, value, roots):
+        self.feature, self.split_bin, self.left, self.right = feature, split_bin, left, right
+        self.value, self.roots = value, roots
+
+    def predict_each(self, xb: np.ndarray) -> np.ndarray:
+        """Leaf value of every tree for every row, shape (n_trees, n_rows)."""
+        node = np.repeat(self.roots[:, None], len(xb), axis=1)
+        rows = np.broadcast_to(np.arange(len(xb))[None, :], node.shape)
         for _ in range(MAX_TREE_DEPTH + 1):
-            f = self.feature_a[node]
+            f = self.feature[node]
             inner = f >= 0
             if not inner.any():
                 break
-            go_left = xb[np.arange(len(xb)), np.where(inner, f, 0)] <= self.bin_a[node]
-            node = np.where(inner, np.where(go_left, self.left_a[node], self.right_a[node]), node)
-        return self.value_a[node]
+            go_left = xb[rows, np.where(inner, f, 0)] <= self.split_bin[node]
+            node = np.where(inner, np.where(go_left, self.left[node], self.right[node]), node)
+        return self.value[node]
 
 
-def grow_tree(
+def grow_trees(
     xb: np.ndarray,
     stat_a: np.ndarray,
     stat_b: np.ndarray,
@@ -89,43 +73,74 @@ def grow_tree(
     min_split: int,
     max_features: int,
     rng: np.random.Generator,
+    n_bins: int,
     reg_lambda: float = 0.0,
     min_gain: float = 0.0,
-    importances: np.ndarray | None = None,
-) -> Tree:
-    """Grow one tree level by level on binned features.
-
-    ``kind='gini'``: stat_a = weighted positives, stat_b = weights; leaves hold
-    the positive share.  ``kind='newton'``: stat_a = gradients, stat_b =
-    hessians; leaves hold -G / (H + lambda).
+) -> tuple[Trees, np.ndarray]:
+    """Grow a batch of trees at once, level by level, on binned features.
+
+    ``weight`` is (n_trees, n_rows): bootstrap counts or subsample masks;
+    ``stat_a`` / ``stat_b`` are per-row statistics shared by all trees.
+    ``kind='gini'``: stat_a = positives, stat_b = 1; leaves hold the positive
+    share.  ``kind='newton'``: stat_a = gradients, stat_b = hessians; leaves
+    hold -G / (H + lambda).  Every level is a handful of ``bincount`` calls
+    over all nodes of all trees.  Returns the trees and per-tree feature
+    gains (n_trees, n_features).
     """
-    n, n_feat = xb.shape
-    tree = Tree()
-
-    def leaf_value(a: float, b: float) -> float:
+    n_trees, n = weight.shape
+    n_feat = xb.shape[1]
+    m = min(max_features, n_feat)
+    slot_tree, slot_row = np.nonzero(weight > 0)
+    slot_w = weight[slot_tree, slot_row]
+    slot_a = stat_a[slot_row] * slot_w
+    slot_b = stat_b[slot_row] * slot_w
+
+    def leaf(a, b):
         if kind == "gini":
-            return a / b if b > 0 else 0.5
-        return -a / (b + reg_lambda) if (b + reg_lambda) > 0 else 0.0
-
-    live = weight > 0
-    rows = np.nonzero(live)[0]
-    root = tree.add(leaf_value(stat_a[rows].sum(), stat_b[rows].sum()))
-    frontier = [(root, rows)]
+            return np.where(b > 0, a / np.where(b > 0, b, 1), 0.5)
+        den = b + reg_lambda
+        return np.where(den > 0, -a / np.where(den > 0, den, 1), 0.0)
+
+    feature = [np.full(n_trees, -1)]
+    split_bin = [np.zeros(n_trees, dtype=np.int64)]
+    left = [np.full(n_trees, -1)]
+    right = [np.full(n_trees, -1)]
+    root_a = np.bincount(slot_tree, weights=slot_a, minlength=n_trees)
+    root_b = np.bincount(slot_tree, weights=slot_b, minlength=n_trees)
+    root_w = np.bincount(slot_tree, weights=slot_w, minlength=n_trees)
+    value = [leaf(root_a, root_b)]
+    gains = np.zeros((n_trees, n_feat))
+    frontier = np.arange(n_trees)
+    frontier_w = root_w
+    frontier_tree = np.arange(n_trees)
+    slot_node = slot_tree.copy()
+    next_id = n_trees
     depth = 0
-    n_bins = int(xb.max()) + 1 if n else 1
-    while frontier and depth < max_depth:
-        splittable = [(node, r) for node, r in frontier if weight[r].sum() >= min_split and len(r) >= 2]
-        if not splittable:
+    while len(frontier) and depth < max_depth:
+        can = frontier_w >= max(min_split, 2)
+        frontier, frontier_w, frontier_tree = frontier[can], frontier_w[can], frontier_tree[can]
+        if not len(frontier):
             break
-        k = len(splittable)
-        node_ids = np.concatenate([np.full(len(r), i) for i, (_, r) in enumerate(splittable)])
-        all_rows = np.concatenate([r for _, r in splittable])
-        xs = xb[all_rows]
-        base_idx = (node_ids[:, None] * n_feat + np.arange(n_feat)[None, :]) * n_bins + xs
-        size = k * n_feat * n_bins
-        ha = np.bincount(base_idx.ravel(), weights=np.repeat(stat_a[all_rows], n_feat), minlength=size).reshape(k, n_feat, n_bins)
-        hb = np.bincount(base_idx.ravel(), weights=np.repeat(stat_b[all_rows], n_feat), minlength=size).reshape(k, n_feat, n_bins)
-        hw = np.bincount(base_idx.ravel(), weights=np.repeat(weight[all_rows], n_feat), minlength=size).reshape(k, n_feat, n_bins)
+        k = len(frontier)
+        local = np.full(next_id, -1)
+        local[frontier] = np.arange(k)
+        slot_local = local[slot_node]
+        live = slot_local >= 0
+        slot_tree, slot_row, slot_w, slot_a, slot_b, slot_local = (
+            slot_tree[live], slot_row[live], slot_w[live], slot_a[live], slot_b[live], slot_local[live]
+        )
+        slot_node = slot_node[live]
+        if m < n_feat:
+            chosen = np.argsort(rng.random((k, n_feat)), axis=1)[:, :m]
+        else:
+            chosen = np.broadcast_to(np.arange(n_feat)[None, :], (k, n_feat))
+        feats_of_slot = chosen[slot_local]
+        bins = xb[slot_row[:, None], feats_of_slot]
+        idx = ((slot_local[:, None] * m + np.arange(m)[None, :]) * n_bins + bins).ravel()
+        size = k * m * n_bins
+        ha = np.bincount(idx, weights=np.repeat(slot_a, m), minlength=size).reshape(k, m, n_bins)
+        hb = np.bincount(idx, weights=np.repeat(slot_b, m), minlength=size).reshape(k, m, n_bins)
+        hw = np.bincount(idx, weights=np.repeat(slot_w, m), minlength=size).reshape(k, m, n_bins)
         la, lb, lw = np.cumsum(ha, axis=2), np.cumsum(hb, axis=2), np.cumsum(hw, axis=2)
         ta, tb, tw = la[:, :, -1:], lb[:, :, -1:], lw[:, :, -1:]
         ra, rb, rw = ta - la, tb - lb, tw - lw
@@ -138,46 +153,56 @@ def grow_tree(
                 def score(a, b):
                     return np.where(b + reg_lambda > 0, a * a / (b + reg_lambda), 0.0)
                 gain = 0.5 * (score(la, lb) + score(ra, rb) - score(ta, tb))
-        valid = (lw > 0) & (rw > 0)
-        if max_features < n_feat:
-            chosen = np.argsort(rng.random((k, n_feat)), axis=1)[:, :max_features]
-            mask = np.zeros((k, n_feat), dtype=bool)
-            np.put_along_axis(mask, chosen, True, axis=1)
-            valid &= mask[:, :, None]
-        gain = np.where(valid, gain, -np.inf)
-        flat = gain.reshape(k, -1)
-        best = flat.argmax(axis=1)
-        best_gain = flat[np.arange(k), best]
-        do_split = np.isfinite(best_gain) & (best_gain > max(min_gain, 1e-12))
-        if not do_split.any():
+        gain = np.where((lw > 0) & (rw > 0), gain, -np.inf).reshape(k, -1)
+        best = gain.argmax(axis=1)
+        best_gain = gain[np.arange(k), best]
+        split = np.isfinite(best_gain) & (best_gain > max(min_gain, 1e-12))
+        if not split.any():
             break
-        best_f, best_b = np.divmod(best, n_bins)
-        keep = do_split[node_ids]
-        rows_k, ids_k = all_rows[keep], node_ids[keep]
-        go_left = xb[rows_k, best_f[ids_k]] <= best_b[ids_k]
-        child = 2 * ids_k + np.where(go_left, 0, 1)
-        order = np.argsort(child, kind="stable")
-        rows_sorted, child_sorted = rows_k[order], child[order]
-        n_child = 2 * k
-        sum_a = np.bincount(child, weights=stat_a[rows_k], minlength=n_child)
-        sum_b = np.bincount(child, weights=stat_b[rows_k], minlength=n_child)
-        bounds = np.searchsorted(child_sorted, np.arange(n_child + 1))
-        next_frontier = []
-        for i in np.nonzero(do_split)[0]:
-            node = splittable[i][0]
-            f, b = int(best_f[i]), int(best_b[i])
-            left = tree.add(leaf_value(sum_a[2 * i], sum_b[2 * i]))
-            right = tree.add(leaf_value(sum_a[2 * i + 1], sum_b[2 * i + 1]))
-            tree.feature[node], tree.split_bin[node] = f, b
-            tree.left[node], tree.right[node] = left, right
-            if importances is not None:
-                importances[f] += best_gain[i]
-            next_frontier.append((left, rows_sorted[bounds[2 * i]:bounds[2 * i + 1]]))
-            next_frontier.append((right, rows_sorted[bounds[2 * i + 1]:bounds[2 * i + 2]]))
-        frontier = next_frontier
+        best_j, best_b = np.divmod(best, n_bins)
+        best_f = chosen[np.arange(k), best_j]
+        s_nodes = np.nonzero(split)[0]
+        n_split = len(s_nodes)
+        child_base = np.full(k, -1)
+        child_base[s_nodes] = next_id + 2 * np.arange(n_split)
+        node_f = np.full(k, -1)
+        node_f[s_nodes] = best_f[s_nodes]
+        keep = split[slot_local]
+        slot_tree, slot_row, slot_w, slot_a, slot_b, slot_local = (
+            slot_tree[keep], slot_row[keep], slot_w[keep], slot_a[keep], slot_b[keep], slot_local[keep]
+        )
+        go_right = xb[slot_row, node_f[slot_local]] > best_b[slot_local]
+        slot_node = child_base[slot_local] + go_right
+        n_new = 2 * n_split
+        ca = np.bincount(slot_node - next_id, weights=slot_a, minlength=n_new)
+        cb = np.bincount(slot_node - next_id, weights=slot_b, minlength=n_new)
+        cw = np.bincount(slot_node - next_id, weights=slot_w, minlength=n_new)
+        parents = frontier[s_nodes]
+        flat_feature = np.concatenate(feature)
+        flat_bin = np.concatenate(split_bin)
+        flat_left = np.concatenate(left)
+        flat_right = np.concatenate(right)
+        flat_feature[parents] = best_f[s_nodes]
+        flat_bin[parents] = best_b[s_nodes]
+        flat_left[parents] = child_base[s_nodes]
+        flat_right[parents] = child_base[s_nodes] + 1
+        feature, split_bin, left, right = [flat_feature], [flat_bin], [flat_left], [flat_right]
+        feature.append(np.full(n_new, -1))
+        split_bin.append(np.zeros(n_new, dtype=np.int64))
+        left.append(np.full(n_new, -1))
+        right.append(np.full(n_new, -1))
+        value.append(leaf(ca, cb))
+        np.add.at(gains, (frontier_tree[s_nodes], best_f[s_nodes]), best_gain[s_nodes])
+        frontier = next_id + np.arange(n_new)
+        frontier_w = cw
+        frontier_tree = np.repeat(frontier_tree[s_nodes], 2)
+        next_id += n_new
         depth += 1
-    tree.freeze()
-    return tree
+    trees = Trees(
+        np.concatenate(feature), np.concatenate(split_bin), np.concatenate(left), np.concatenate(right),
+        np.concatenate(value), np.arange(n_trees),
+    )
+    return trees, gains
 
 
 # Models --------------------------------------------------------------------------
@@ -187,6 +212,7 @@ class Forest:
     """Bootstrap forest of Gini trees with sqrt(features) candidates per split."""
 
     tree_based = True
+    batch = 50
 
     def __init__(self, n_trees: int = 100, max_depth: int | None = 10, min_split: int = 2, seed: int = 42):
         self.n_trees, self.max_depth, self.min_split, self.seed = n_trees, max_depth or MAX_TREE_DEPTH, min_split, seed
@@ -196,23 +222,28 @@ class Forest:
         self.edges = bin_edges(x)
         xb = apply_bins(x, self.edges)
         n, n_feat = x.shape
-        self.importances = np.zeros(n_feat)
-        self.trees = []
-        for _ in range(self.n_trees):
-            w = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
-            imp = np.zeros(n_feat)
-            self.trees.append(grow_tree(
-                xb, w * y, w, w, kind="gini", max_depth=self.max_depth, min_split=self.min_split,
-                max_features=max(1, int(np.sqrt(n_feat))), rng=rng, importances=imp,
-            ))
-            if imp.sum() > 0:
-                self.importances += imp / imp.sum()
-        self.importances /= max(self.n_trees, 1)
+        n_bins = int(xb.max()) + 1
+        self.batches = []
+        gains = []
+        for start in range(0, self.n_trees, self.batch):
+            t = min(self.batch, self.n_trees - start)
+            w = np.stack([np.bincount(rng.integers(0, n, n), minlength=n) for _ in range(t)]).astype(float)
+            trees, g = grow_trees(
+                xb, y.astype(float), np.ones(n), w, kind="gini", max_depth=self.max_depth,
+                min_split=self.min_split, max_features=max(1, int(np.sqrt(n_feat))), rng=rng, n_bins=n_bins,
+            )
+            self.batches.append(trees)
+            gains.append(g)
+        g = np.vstack(gains)
+        totals = g.sum(axis=1, keepdims=True)
+        per_tree = np.divide(g, totals, out=np.zeros_like(g), where=totals > 0)
+        self.importances = per_tree.mean(axis=0)
         return self
 
     def predict_proba(self, x: np.ndarray) -> np.ndarray:
         xb = apply_bins(x, self.edges)
-        return np.mean([t.predict(xb) for t in self.trees], axis=0)
+        total = sum(t.predict_each(xb).sum(axis=0) for t in self.batches)
+        return total / self.n_trees
 
 
 class Boosting:
@@ -234,30 +265,30 @@ class Boosting:
         self.edges = bin_edges(x)
         xb = apply_bins(x, self.edges)
         n, n_feat = x.shape
+        n_bins = int(xb.max()) + 1
         p0 = np.clip(y.mean(), 1e-6, 1 - 1e-6)
         self.base = float(np.log(p0 / (1 - p0)))
         raw = np.full(n, self.base)
-        self.importances = np.zeros(n_feat)
+        gains = np.zeros(n_feat)
         self.trees = []
         for _ in range(self.rounds):
             p = 1.0 / (1.0 + np.exp(-raw))
             grad, hess = p - y, np.maximum(p * (1 - p), 1e-12)
             w = np.ones(n) if self.subsample >= 1 else (rng.random(n) < self.subsample).astype(float)
-            tree = grow_tree(
-                xb, grad * w, hess * w, w, kind="newton", max_depth=self.max_depth, min_split=self.min_split,
-                max_features=n_feat, rng=rng, reg_lambda=self.reg_lambda, min_gain=self.min_gain,
-                importances=self.importances,
+            tree, g = grow_trees(
+                xb, grad, hess, w[None, :], kind="newton", max_depth=self.max_depth, min_split=self.min_split,
+                max_features=n_feat, rng=rng, n_bins=n_bins, reg_lambda=self.reg_lambda, min_gain=self.min_gain,
             )
+            gains += g[0]
             self.trees.append(tree)
-            raw = raw + self.rate * tree.predict(xb)
-        total = self.importances.sum()
-        if total > 0:
-            self.importances = self.importances / total
+            raw = raw + self.rate * tree.predict_each(xb)[0]
+        total = gains.sum()
+        self.importances = gains / total if total > 0 else gains
         return self
 
     def predict_proba(self, x: np.ndarray) -> np.ndarray:
         xb = apply_bins(x, self.edges)
-        raw = self.base + self.rate * np.sum([t.predict(xb) for t in self.trees], axis=0)
+        raw = self.base + self.rate * np.sum([t.predict_each(xb)[0] for t in self.trees], axis=0)
         return 1.0 / (1.0 + np.exp(-raw))
 
 

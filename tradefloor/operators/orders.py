@@ -10,8 +10,12 @@ CANCELLABLE = ["pending", "confirmed"]
 
 
 def _latest(cond: Column, value: Column) -> Column:
-    """Value of the highest-seq event meeting ``cond`` (NULL when none does)."""
-    return F.max(F.when(cond, F.struct(F.col("seq"), value.alias("v"))))["v"]
+    """Value of the highest-seq event meeting ``cond`` that carries a value.
+
+    An event whose value is missing (a status change without a status, a
+    shipping edit without a cost) sets nothing.
+    """
+    return F.max(F.when(cond & value.isNotNull(), F.struct(F.col("seq"), value.alias("v"))))["v"]
 
 
 def order_state(order_events: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tradefloor.sources.tables import read_table
 
 FORMAT_VERSION = "1.0"
 MASK = "***"
-MANIFEST = "_manifest.json"
+MANIFEST = "_manifest"
 
 # Backup collection -> (source table, key column, secret columns to mask).
 COLLECTIONS = {
@@ -47,27 +47,6 @@ def export_plan(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through Hadoop's file system (works on any cluster store)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    stream = fs.create(p, True)
-    stream.write(bytearray(text.encode("utf-8")))
-    stream.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return None
-    return "\n".join(r[0] for r in spark.read.text(path).collect())
-
-
 def export_masked(spark: SparkSession, tables: dict[str, DataFrame], backups_root: str, version: str | None = None) -> str:
     """Write a new versioned backup folder and publish it with its manifest; return the folder."""
     stamp = datetime.now(timezone.utc)
@@ -79,16 +58,26 @@ def export_masked(spark: SparkSession, tables: dict[str, DataFrame], backups_roo
         masked(tables[table], secrets).write.mode("errorifexists").json(path)
         counts[coll] = spark.read.json(path).count()
     manifest = {"export_date": stamp.isoformat(), "version": FORMAT_VERSION, "collections": counts}
-    _write_text(spark, os.path.join(folder, MANIFEST), json.dumps(manifest))
+    spark.createDataFrame([(json.dumps(manifest),)], "manifest STRING").coalesce(1).write.mode("errorifexists").text(
+        os.path.join(folder, MANIFEST)
+    )
     return folder
 
 
+def read_manifest(spark: SparkSession, folder: str) -> dict | None:
+    """The backup's manifest, or None when the folder was never published."""
+    try:
+        lines = spark.read.text(os.path.join(folder, MANIFEST)).collect()
+    except Exception:
+        return None
+    return json.loads(lines[0][0]) if lines else None
+
+
 def read_backup(spark: SparkSession, folder: str, schemas: dict[str, str]) -> dict[str, DataFrame]:
     """The restorable collections of a published backup; raises if it has no manifest."""
-    text = _read_text(spark, os.path.join(folder, MANIFEST))
-    if text is None:
+    manifest = read_manifest(spark, folder)
+    if manifest is None:
         raise ValueError(f"{folder} is not a published backup (no manifest)")
-    manifest = json.loads(text)
     present = manifest.get("collections", {})
     return {
         coll: spark.read.schema(schemas[coll]).json(os.path.join(folder, coll))
