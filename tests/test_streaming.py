@@ -62,3 +62,25 @@ def test_equal_pushes_are_not_changes(spark):
         rows += [("products", version, "p1", name, t), ("products", version, None, '{"count": 1}', t)]
     out = snap.version_changes(spark.createDataFrame(rows, SCHEMA)).collect()[0]
     assert out["versions"] == 4 and out["changes"] == 3
+
+
+def test_checkout_stream_matches_batch_and_reruns_add_nothing(spark, sf001):
+    from tradefloor.operators import carts
+    from tradefloor.streaming.checkout import run_checkout_stream
+
+    products = read_table(spark, sf001, "products")
+    events = read_table(spark, sf001, "cart_events")
+    run = tempfile.mkdtemp(prefix="tradefloor-test-")
+    state, chk = os.path.join(run, "state"), os.path.join(run, "chk")
+    handler = run_checkout_stream(spark, snap.stream_source(sf001, "cart_events"), products, state, chk)
+    got = {tuple(r) for r in handler.read_orders(spark).select("cart_id", "total").collect()}
+    review = carts.checkout_review(events, products)
+    want = {tuple(r) for r in carts.build_orders(review).select("cart_id", "total").collect()}
+    assert got == want
+    rej = {r[0] for r in handler.read_rejected(spark).select("cart_id").collect()}
+    assert rej == {r[0] for r in carts.invalid_carts(review).select("cart_id").collect()}
+    n_orders = spark.read.parquet(os.path.join(state, "orders")).count()
+    run_checkout_stream(spark, snap.stream_source(sf001, "cart_events"), products, state, chk)
+    assert spark.read.parquet(os.path.join(state, "orders")).count() == n_orders
+    stock = handler.read_stock(spark)
+    assert stock.count() == products.count()
