@@ -134,16 +134,19 @@ def grow_trees(
             chosen = np.argsort(rng.random((k, n_feat)), axis=1)[:, :m]
         else:
             chosen = np.broadcast_to(np.arange(n_feat)[None, :], (k, n_feat))
-        feats_of_slot = chosen[slot_local]
-        bins = xb[slot_row[:, None], feats_of_slot]
+        if m < n_feat:
+            bins = xb[slot_row[:, None], chosen[slot_local]]
+        else:
+            bins = xb[slot_row]
         idx = ((slot_local[:, None] * m + np.arange(m)[None, :]) * n_bins + bins).ravel()
         size = k * m * n_bins
+        # stat_b is a positive weight for both kinds (row weights, hessians), so
+        # its histogram also tells which side of a split is empty.
         ha = np.bincount(idx, weights=np.repeat(slot_a, m), minlength=size).reshape(k, m, n_bins)
         hb = np.bincount(idx, weights=np.repeat(slot_b, m), minlength=size).reshape(k, m, n_bins)
-        hw = np.bincount(idx, weights=np.repeat(slot_w, m), minlength=size).reshape(k, m, n_bins)
-        la, lb, lw = np.cumsum(ha, axis=2), np.cumsum(hb, axis=2), np.cumsum(hw, axis=2)
-        ta, tb, tw = la[:, :, -1:], lb[:, :, -1:], lw[:, :, -1:]
-        ra, rb, rw = ta - la, tb - lb, tw - lw
+        la, lb = np.cumsum(ha, axis=2), np.cumsum(hb, axis=2)
+        ta, tb = la[:, :, -1:], lb[:, :, -1:]
+        ra, rb = ta - la, tb - lb
         with np.errstate(divide="ignore", invalid="ignore"):
             if kind == "gini":
                 def purity(a, b):
@@ -153,7 +156,7 @@ def grow_trees(
                 def score(a, b):
                     return np.where(b + reg_lambda > 0, a * a / (b + reg_lambda), 0.0)
                 gain = 0.5 * (score(la, lb) + score(ra, rb) - score(ta, tb))
-        gain = np.where((lw > 0) & (rw > 0), gain, -np.inf).reshape(k, -1)
+        gain = np.where((lb > 0) & (rb > 1e-12), gain, -np.inf).reshape(k, -1)
         best = gain.argmax(axis=1)
         best_gain = gain[np.arange(k), best]
         split = np.isfinite(best_gain) & (best_gain > max(min_gain, 1e-12))

@@ -103,7 +103,8 @@ def candidate_fits(spark: SparkSession, base: str, cross_validate: bool = True)
 
 
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
-    ranked = models.ranked_models(candidate_fits(spark, base), learners.CANDIDATES)
+    fits = candidate_fits(spark, base).persist()
+    ranked = models.ranked_models(fits, learners.CANDIDATES)
     return ranked.select("symbol", "model", "accuracy", "precision", "recall", "f1", "auc", "cv_mean", "cv_std", "rank", "best")
 
 
@@ -122,16 +123,14 @@ def walk_forward_cv(spark: SparkSession, base: str) -> DataFrame:
 
 def soft_vote(spark: SparkSession, base: str) -> DataFrame:
     """Mean up-probability of the tree models (at least two fitted), scored on test rows."""
-    from tradefloor.operators.evaluation import classification_report, exact_auc
+    from tradefloor.operators.evaluation import scored_summary
 
     fits = candidate_fits(spark, base, cross_validate=False)
     trees = fits.where((F.col("kind") == "pred") & (F.col("part") == "test") & F.col("model").isin(*learners.TREE_MODELS))
     voted = trees.groupBy("symbol", "date").agg(
         F.avg("prob").alias("prob"), F.first("label").alias("label"), F.count("*").alias("_k")
     ).where(F.col("_k") >= 2)
-    rep = classification_report(voted, ["symbol"], prob="prob")
-    auc = exact_auc(voted, ["symbol"], prob="prob")
-    return rep.join(auc, "symbol").select("symbol", "accuracy", "auc", "tp", "fp", "tn", "fn")
+    return scored_summary(voted, ["symbol"], prob="prob").select("symbol", "accuracy", "auc", "tp", "fp", "tn", "fn")
 
 
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:
