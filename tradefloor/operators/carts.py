@@ -1,16 +1,14 @@
 """Cart analytics from the cart event feed: current lines, pricing, validation, orders.
 
 Replaying a cart is a per-line state machine (add, update, remove) plus
-cart-wide clears.  The replay is planned so that nothing is collected per
-cart:
+cart-wide clears, applied in seq order up to the cart's first checkout:
 
-1. Repeated events collapse on (cart_id, seq); only events before a cart's
-   first checkout count.
+1. Repeated events collapse (identical copies).
 2. A line's state restarts from empty at its last reset, which is its last
-   ``remove`` or the cart's last ``clear`` (one row per cart, joined on
-   cart_id, so clears are never fanned out to lines).
-3. The few events of a line after that reset are folded in seq order with
-   the ``aggregate`` higher-order function against the product's stock.
+   ``remove`` or the cart's last ``clear``; both are window aggregates over
+   the one shuffle by cart, so clears are never fanned out to lines.
+3. The events of a line after that reset are folded in seq order with the
+   ``aggregate`` higher-order function against the product's stock.
 """
 
 from __future__ import annotations
@@ -24,16 +22,13 @@ LINE_ACTIONS = ("add", "update", "remove")
 
 
 def distinct_events(cart_events: DataFrame) -> DataFrame:
-    """One row per (cart_id, seq): re-sent events are copies."""
-    return cart_events.dropDuplicates(["cart_id", "seq"])
+    """One row per (cart_id, seq): re-sent events are identical copies.
 
-
-def checkouts(events: DataFrame) -> DataFrame:
-    """Each cart's first checkout: its seq, time and recipient."""
-    first = events.where(F.col("action") == "checkout").groupBy("cart_id").agg(
-        F.min_by(F.struct("seq", "ts", "recipient"), "seq").alias("c")
-    )
-    return first.select("cart_id", F.col("c.seq").alias("checkout_seq"), F.col("c.ts").alias("checkout_ts"), F.col("c.recipient").alias("recipient"))
+    Because copies are identical, a plain ``distinct`` over the used columns
+    removes them with a hash aggregate that combines map-side.
+    """
+    cols = ["cart_id", "seq", "ts", "product_id", "action", "delta", "recipient"]
+    return cart_events.select(*[c for c in cols if c in cart_events.columns]).distinct()
 
 
 def _replay_step(stock: Column) -> callable:
@@ -51,37 +46,57 @@ def _replay_step(stock: Column) -> callable:
     return step
 
 
-def cart_lines(cart_events: DataFrame, products: DataFrame) -> DataFrame:
-    """(cart_id, product_id, qty, checked_out) for every line left after replay."""
-    events = distinct_events(cart_events).select("cart_id", "seq", "ts", "product_id", "action", "delta", "recipient")
-    chk = checkouts(events)
-    live = events.join(chk.select("cart_id", "checkout_seq"), "cart_id", "left").where(
-        F.col("checkout_seq").isNull() | (F.col("seq") < F.col("checkout_seq"))
-    )
-    last_clear = live.where(F.col("action") == "clear").groupBy("cart_id").agg(F.max("seq").alias("clear_seq"))
-    line_events = live.where(F.col("action").isin(*LINE_ACTIONS) & F.col("product_id").isNotNull())
-    line_events = line_events.join(last_clear, "cart_id", "left")
-    last_remove = F.max(F.when(F.col("action") == "remove", F.col("seq"))).over(
-        Window.partitionBy("cart_id", "product_id")
+def replay(cart_events: DataFrame, products: DataFrame) -> DataFrame:
+    """Replayed cart lines plus one marker row per checked-out cart.
+
+    One linear pipeline: de-duplicate, one shuffle by cart (per-cart first
+    checkout and last clear are window aggregates over it), drop events
+    before each line's last reset, fold each line's remaining events, and
+    join the catalogue once.  Line rows carry ``qty`` and the product's
+    catalogue fields; the marker row (``product_id`` NULL) carries the
+    checkout time and recipient.  A cart line's events after its last reset
+    are the only thing gathered in one place.
+    """
+    ev = distinct_events(cart_events)
+    act, seq = F.col("action"), F.col("seq")
+    per_cart = Window.partitionBy("cart_id")
+    ev = ev.withColumn("checkout_seq", F.min(F.when(act == "checkout", seq)).over(per_cart))
+    before = F.col("checkout_seq").isNull() | (seq < F.col("checkout_seq"))
+    ev = ev.where(before | (seq == F.col("checkout_seq")))
+    ev = ev.withColumn("clear_seq", F.max(F.when((act == "clear") & before, seq)).over(per_cart))
+    ev = ev.withColumn("_line", act.isin(*LINE_ACTIONS) & F.col("product_id").isNotNull() & before)
+    ev = ev.withColumn("_checkout", (act == "checkout") & (seq == F.col("checkout_seq")))
+    last_remove = F.max(F.when(F.col("_line") & (act == "remove"), seq)).over(Window.partitionBy("cart_id", "product_id"))
+    reset = F.greatest(F.coalesce(last_remove, F.lit(-1)), F.coalesce(F.col("clear_seq"), F.lit(-1)))
+    ev = ev.withColumn("_reset", reset)
+    kept = ev.where((F.col("_line") & (seq > F.col("_reset"))) | F.col("_checkout"))
+    kept = kept.withColumn("product_id", F.when(F.col("_line"), F.col("product_id")))
+    grouped = kept.groupBy("cart_id", "product_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("_line"), F.struct("seq", "action", "delta")))).alias("events"),
+        F.max(F.col("checkout_seq").isNotNull()).alias("checked_out"),
+        F.max(F.when(F.col("_checkout"), F.struct("ts", "recipient"))).alias("_chk"),
     )
-    reset = F.greatest(F.coalesce(last_remove, F.lit(-1)), F.coalesce("clear_seq", F.lit(-1)))
-    after_reset = line_events.withColumn("_reset", reset).where(F.col("seq") > F.col("_reset"))
-    lines = after_reset.groupBy("cart_id", "product_id").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "action", "delta"))).alias("events")
+    catalogue = products.select(
+        F.col("id").alias("product_id"), F.col("id").alias("_known"), "name", "price", "unit", "stock"
     )
-    stock = products.select(F.col("id").alias("product_id"), F.col("stock").alias("_stock"))
-    with_stock = lines.join(stock, "product_id", "left")
-    known_stock = F.coalesce(F.col("_stock"), F.lit(0)).cast("bigint")
-    qty = F.aggregate("events", F.lit(0).cast("bigint"), _replay_step(known_stock))
-    replayed = with_stock.select("cart_id", "product_id", qty.alias("qty")).where(F.col("qty") > 0)
-    return replayed.join(chk.select("cart_id", F.lit(True).alias("checked_out")), "cart_id", "left").select(
-        "cart_id", "product_id", "qty", F.coalesce("checked_out", F.lit(False)).alias("checked_out")
+    joined = grouped.join(catalogue, "product_id", "left")
+    qty = F.aggregate("events", F.lit(0).cast("bigint"), _replay_step(F.coalesce(F.col("stock"), F.lit(0)).cast("bigint")))
+    return joined.select(
+        "cart_id", "product_id", qty.alias("qty"), "checked_out", "_known", "name", "price", "unit", "stock",
+        F.col("_chk.ts").alias("checkout_ts"), F.col("_chk.recipient").alias("recipient"),
     )
 
 
-def price_carts(lines: DataFrame, products: DataFrame) -> DataFrame:
-    priced = lines.join(products.select(F.col("id").alias("product_id"), "price"), "product_id", "left")
-    return priced.groupBy("cart_id").agg(
+def cart_lines(cart_events: DataFrame, products: DataFrame) -> DataFrame:
+    """(cart_id, product_id, qty, checked_out) for every line left after replay."""
+    r = replay(cart_events, products)
+    return r.where(F.col("product_id").isNotNull() & (F.col("qty") > 0)).select("cart_id", "product_id", "qty", "checked_out")
+
+
+def price_carts(cart_events: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines, units and subtotal at catalogue prices for every cart with a line."""
+    r = replay(cart_events, products).where(F.col("product_id").isNotNull() & (F.col("qty") > 0))
+    return r.groupBy("cart_id").agg(
         F.count("*").alias("lines"),
         F.sum("qty").alias("units"),
         F.coalesce(F.sum(F.col("price") * F.col("qty")), F.lit(0)).cast("bigint").alias("subtotal"),
@@ -89,33 +104,31 @@ def price_carts(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def checkout_review(cart_events: DataFrame, products: DataFrame) -> DataFrame:
-    """Per checked-out cart: its lines (with catalogue data), recipient and rejection reasons."""
-    lines = cart_lines(cart_events, products)
-    chk = checkouts(distinct_events(cart_events).select("cart_id", "seq", "ts", "action", "recipient"))
-    catalogue = products.select(
-        F.col("id").alias("product_id"), F.col("id").alias("_known"), "name", "price", "unit", "stock"
-    )
-    detailed = lines.join(catalogue, "product_id", "left")
-    per_cart = detailed.groupBy("cart_id").agg(
-        F.count_if(F.col("_known").isNull()).alias("_unknown"),
-        F.count_if(F.col("qty") > F.col("stock")).alias("_over"),
-        F.sort_array(F.collect_list(F.struct(
-            "product_id", "qty", "name", "price", "unit"
-        ))).alias("items"),
-        F.sum(F.col("price") * F.col("qty")).cast("bigint").alias("total"),
-    )
-    r = F.col("recipient")
+    """Per checked-out cart: its priced lines, recipient and rejection reasons."""
+    r = replay(cart_events, products)
+    line = F.col("product_id").isNotNull() & (F.col("qty") > 0)
+    per_cart = r.groupBy("cart_id").agg(
+        F.max(F.when(F.col("product_id").isNull(), F.struct("checkout_ts", "recipient"))).alias("_chk"),
+        F.count_if(line & F.col("_known").isNull()).alias("_unknown"),
+        F.count_if(line & (F.col("qty") > F.col("stock"))).alias("_over"),
+        F.sort_array(F.collect_list(F.when(line, F.struct("product_id", "qty", "name", "price", "unit")))).alias("items"),
+        F.sum(F.when(line, F.col("price") * F.col("qty"))).cast("bigint").alias("total"),
+    ).where(F.col("_chk").isNotNull())
+    rcp = F.col("_chk.recipient")
     missing_recipient = (
-        r.isNull() | blank_to_null(r["name"]).isNull() | blank_to_null(r["phone"]).isNull() | blank_to_null(r["address"]).isNull()
+        rcp.isNull() | blank_to_null(rcp["name"]).isNull() | blank_to_null(rcp["phone"]).isNull()
+        | blank_to_null(rcp["address"]).isNull()
     )
-    out = chk.join(per_cart, "cart_id", "left")
     reasons = F.array_compact(F.array(
-        F.when(F.col("items").isNull(), F.lit("empty")),
+        F.when(F.size("items") == 0, F.lit("empty")),
         F.when(missing_recipient, F.lit("recipient")),
-        F.when(F.coalesce(F.col("_unknown"), F.lit(0)) > 0, F.lit("unknown_product")),
-        F.when(F.coalesce(F.col("_over"), F.lit(0)) > 0, F.lit("stock")),
+        F.when(F.col("_unknown") > 0, F.lit("unknown_product")),
+        F.when(F.col("_over") > 0, F.lit("stock")),
     ))
-    return out.select("cart_id", "checkout_ts", "recipient", "items", "total", reasons.alias("reasons"))
+    return per_cart.select(
+        "cart_id", F.col("_chk.checkout_ts").alias("checkout_ts"), rcp.alias("recipient"),
+        F.when(F.size("items") > 0, F.col("items")).alias("items"), "total", reasons.alias("reasons"),
+    )
 
 
 def invalid_carts(review: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def order_state(order_events: DataFrame) -> DataFrame:
     processing; a cancel cancels it; staff may set any status or edit the
     shipping cost.  Later events (by seq) overwrite earlier ones.
     """
-    ev = order_events.dropDuplicates(["seq"])
+    ev = order_events.select("order_id", "seq", "ts", "action", "status", "shipping_cost").distinct()
     act = F.col("action")
     quote = (act == "quote_shipping") & (F.coalesce(F.col("shipping_cost"), F.lit(0)) > 0)
     status_value = (

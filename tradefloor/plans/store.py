@@ -96,8 +96,7 @@ def cart_state(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_carts(spark: SparkSession, base: str) -> DataFrame:
-    products = _t(spark, base, "products")
-    return carts.price_carts(carts.cart_lines(_t(spark, base, "cart_events"), products), products)
+    return carts.price_carts(_t(spark, base, "cart_events"), _t(spark, base, "products"))
 
 
 def _review(spark: SparkSession, base: str) -> DataFrame:
