@@ -119,3 +119,23 @@ def test_weekday_is_monday_zero(spark):
     df = bars_frame(spark, {"A": CLOSES})
     out = indicators.calendar_features(df).where(F.col("date") == "2024-01-01").collect()[0]
     assert out["weekday"] == 0 and out["month"] == 1
+
+
+def test_probability_profile_agrees_with_the_separate_statistics(spark, sf001):
+    from tradefloor.sources.bars import load_bars
+
+    bars = load_bars(spark, sf001)
+    prof = {r["symbol"]: r for r in stats.probability_profile(bars).collect()}
+    for r in stats.return_stats(bars).collect():
+        p = prof[r["symbol"]]
+        assert p["total"] == r["total"] and p["prob_up"] == pytest.approx(r["prob_up"])
+        assert p["std_ret"] == pytest.approx(r["std_ret"], rel=1e-9)
+    for r in stats.transition_probabilities(bars).collect():
+        assert prof[r["symbol"]]["p_up_after_up"] == pytest.approx(r["p_up_after_up"])
+    for r in stats.streak_probabilities(bars).collect():
+        assert prof[r["symbol"]][f"streak{r['k']}_p"] == pytest.approx(r["p_up_next"])
+    days = {}
+    for r in stats.weekday_profile(bars).collect():
+        days.setdefault(r["symbol"], []).append((r["weekday"], r["n"]))
+    for sym, p in prof.items():
+        assert [(d["weekday"], d["n"]) for d in p["weekdays"]] == sorted(days[sym])

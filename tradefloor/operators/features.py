@@ -57,17 +57,18 @@ def fill_gaps(c: str) -> Column:
     return F.coalesce(F.last(c, ignorenulls=True).over(running()), F.first(c, ignorenulls=True).over(_whole()))
 
 
-def dashboard_features(bars: DataFrame, previous: bool = False) -> DataFrame:
+def dashboard_features(bars: DataFrame, previous: bool = False, min_bars: int = DASHBOARD_MIN_BARS, with_count: bool = False) -> DataFrame:
     """Indicator table of the dashboard, gaps filled, for symbols with >= 20 bars.
 
     Window columns come first and the recurrence pass last, so the table
     costs one shuffle by symbol.  MACD lines start on the first bar and need
-    no filling.  ``previous`` adds the prior bar's MACD and signal.
+    no filling.  ``previous`` adds the prior bar's MACD and signal;
+    ``with_count`` adds the symbol's bar count as ``n_bars``.
     """
     base = bars.select("symbol", "date", "close", "volume")
     n_bars = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
     out = with_returns(base).select("*", n_bars.alias("_n"), F.row_number().over(series_window()).alias("_rn"))
-    out = out.where(F.col("_n") >= DASHBOARD_MIN_BARS)
+    out = out.where(F.col("_n") >= min_bars)
     out = with_sma(out, (5, 20))
     short_sma50 = F.when(F.col("_rn") == F.col("_n"), F.avg("close").over(Window.partitionBy("symbol")))
     out = out.withColumn("sma50", F.when(F.col("_n") >= 50, full_mean("close", 50)).otherwise(short_sma50))
@@ -76,10 +77,11 @@ def dashboard_features(bars: DataFrame, previous: bool = False) -> DataFrame:
     out = out.withColumn("weekday", F.weekday("date"))
     recursive = ("macd", "signal", "hist")
     filled = [c for c in DASHBOARD_COLUMNS if c not in ("symbol", "date") + recursive]
-    out = out.select("symbol", "date", *[fill_gaps(c).alias(c) for c in filled])
+    count = [F.col("_n").alias("n_bars")] if with_count else []
+    out = out.select("symbol", "date", *[fill_gaps(c).alias(c) for c in filled], *count)
     prev = ("macd", "signal") if previous else ()
     out = with_recurrences(out, list(recursive), previous=prev)
-    extra = ["prev_macd", "prev_signal"] if previous else []
+    extra = (["prev_macd", "prev_signal"] if previous else []) + (["n_bars"] if with_count else [])
     return out.select(*DASHBOARD_COLUMNS, *extra)
 
 

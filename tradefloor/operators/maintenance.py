@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradefloor.functions.ordering import dense_index
+
 
 def upsert_records(target: DataFrame, edits: DataFrame, key: str = "id", assign_new_keys: bool = False) -> DataFrame:
     """Apply a batch of edits by key.
@@ -32,22 +34,6 @@ def upsert_records(target: DataFrame, edits: DataFrame, key: str = "id", assign_
     return merged.unionByName(numbered.select(key, *fields))
 
 
-def dense_index(df: DataFrame, order: list[str], name: str = "index") -> DataFrame:
-    """Number rows 1, 2, ... in ``order`` without moving them into one partition.
-
-    Rows are range-sorted, numbered within their partition, and shifted by the
-    row counts of the earlier partitions (one small row per partition).
-    """
-    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    sizes = ordered.groupBy("_pid").agg(F.count("*").alias("_size"))
-    offsets = sizes.select(
-        "_pid", (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset")
-    )
-    out = local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, F.col("_local") + F.coalesce("_offset", F.lit(0))).drop("_pid", "_local", "_offset")
-
-
 def delete_by_key(target: DataFrame, doomed: DataFrame, key: str, doomed_key: str | None = None) -> DataFrame:
     """Rows of ``target`` whose key is not among ``doomed``'s keys (anti join)."""
     dk = doomed_key or key

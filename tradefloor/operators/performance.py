@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradefloor.functions.columns import safe_div
+from tradefloor.functions.ordering import dense_index
 from tradefloor.functions.windows import series_window
 from tradefloor.operators.indicators import full_mean, full_std
 from tradefloor.operators.smoothing import with_recurrences
@@ -51,16 +52,16 @@ def rebased_performance(bars: DataFrame, start: str | None = None, end: str | No
 def top_gainers(bars: DataFrame, start: str | None = None, end: str | None = None, base: str = "strict") -> DataFrame:
     """Symbols ranked by perf on the panel's last date, NULL last, ties by symbol.
 
-    The ranking is one global order over one row per symbol, so its single
-    partition holds as many rows as there are listed symbols.
+    The rank is a global numbering over a range-sorted table, computed
+    per partition plus offsets, so no task holds every symbol.
     """
     p = panel(bars.select("symbol", "date", "close"), start, end)
     d1 = p.select(F.max("date")).scalar()
     perf = (safe_div(F.col("close"), F.col("base_close")) - 1) * 100
     r = _rebase(p, base).select("symbol", "date", perf.alias("perf"))
     last = r.groupBy("symbol").agg(F.max(F.when(F.col("date") == d1, F.col("perf"))).alias("perf"))
-    order = Window.orderBy(F.col("perf").desc_nulls_last(), F.col("symbol").asc())
-    return last.select("symbol", "perf", F.row_number().over(order).alias("rank"))
+    ranked = dense_index(last, [F.col("perf").desc_nulls_last(), F.col("symbol").asc()], "rank")
+    return ranked.select("symbol", "perf", F.col("rank").cast("int").alias("rank"))
 
 
 def compare_symbols(bars: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:

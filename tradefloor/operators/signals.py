@@ -94,27 +94,22 @@ def recommendation(bars: DataFrame) -> DataFrame:
 
     Symbols with fewer than 20 bars get the label INSUFFICIENT_DATA and a NULL
     score.  The history component uses the share of up days over the filled
-    return column of the whole series.
+    return column of the whole series.  One pipeline: the indicator table of
+    every symbol, then one per-symbol aggregate for its last two bars.
     """
-    feats = dashboard_features(bars, previous=True)
+    feats = dashboard_features(bars, previous=True, min_bars=1, with_count=True)
     last = feats.groupBy("symbol").agg(
         F.max_by(F.struct(*[c for c in feats.columns if c != "symbol"]), "date").alias("b"),
         F.avg(F.when(F.col("ret") > 0, 1.0).otherwise(0.0)).alias("prob_up"),
     ).select("symbol", "b.*", "prob_up")
     parts = score_components(F.col("prob_up"))
-    score = sum((p for p, _ in parts[1:]), parts[0][0])
-    rated = last.select(
-        "symbol", "date", score.cast("int").alias("score"), F.array(*[r for _, r in parts]).alias("reasons")
-    ).select("symbol", "date", "score", label_of(F.col("score")).alias("label"), "reasons")
-    everyone = bars.groupBy("symbol").agg(F.max("date").alias("date"), F.count("*").alias("n_bars"))
-    short = everyone.where(F.col("n_bars") < DASHBOARD_MIN_BARS).select(
-        "symbol",
-        "date",
-        F.lit(None).cast("int").alias("score"),
-        F.lit(INSUFFICIENT).alias("label"),
-        F.array(F.format_string("Only %d bars; at least 20 are needed", F.col("n_bars"))).alias("reasons"),
-    )
-    return rated.unionByName(short)
+    total = sum((p for p, _ in parts[1:]), parts[0][0])
+    enough = F.col("n_bars") >= DASHBOARD_MIN_BARS
+    score = F.when(enough, total).cast("int")
+    label = F.when(enough, label_of(total)).otherwise(F.lit(INSUFFICIENT))
+    short_reason = F.array(F.format_string("Only %d bars; at least 20 are needed", F.col("n_bars").cast("int")))
+    reasons = F.when(enough, F.array(*[r for _, r in parts])).otherwise(short_reason)
+    return last.select("symbol", "date", score.alias("score"), label.alias("label"), reasons.alias("reasons"))
 
 
 def write_recommendation_report(report: DataFrame, path: str) -> None:
