@@ -90,6 +90,7 @@ def grow_trees(
     n_trees, n = weight.shape
     n_feat = xb.shape[1]
     m = min(max_features, n_feat)
+    flat_bins = xb + (np.arange(n_feat) * n_bins)[None, :]
     slot_tree, slot_row = np.nonzero(weight > 0)
     slot_w = weight[slot_tree, slot_row]
     slot_a = stat_a[slot_row] * slot_w
@@ -136,9 +137,9 @@ def grow_trees(
             chosen = np.broadcast_to(np.arange(n_feat)[None, :], (k, n_feat))
         if m < n_feat:
             bins = xb[slot_row[:, None], chosen[slot_local]]
+            idx = ((slot_local[:, None] * m + np.arange(m)[None, :]) * n_bins + bins).ravel()
         else:
-            bins = xb[slot_row]
-        idx = ((slot_local[:, None] * m + np.arange(m)[None, :]) * n_bins + bins).ravel()
+            idx = (flat_bins[slot_row] + (slot_local * (m * n_bins))[:, None]).ravel()
         size = k * m * n_bins
         # stat_b is a positive weight for both kinds (row weights, hessians), so
         # its histogram also tells which side of a split is empty.
