@@ -139,3 +139,22 @@ def test_probability_profile_agrees_with_the_separate_statistics(spark, sf001):
         days.setdefault(r["symbol"], []).append((r["weekday"], r["n"]))
     for sym, p in prof.items():
         assert [(d["weekday"], d["n"]) for d in p["weekdays"]] == sorted(days[sym])
+
+
+def test_sector_performance_matches_a_pandas_summary(spark, sf001):
+    from tradefloor.operators.performance import sector_performance, top_gainers
+    from tradefloor.sources.bars import load_bars
+    from tradefloor.sources.tables import read_table
+
+    bars = load_bars(spark, sf001)
+    fund = read_table(spark, sf001, "fundamentals")
+    perf = top_gainers(bars).toPandas()
+    sectors = fund.select("symbol", "sector").toPandas()
+    sectors["sector"] = sectors["sector"].str.strip()
+    merged = perf.merge(sectors, on="symbol", how="left")
+    got = {r["sector"]: r for r in sector_performance(bars, fund).collect()}
+    for sector, grp in merged.groupby(merged["sector"].fillna("<none>")):
+        row = got[None if sector == "<none>" else sector]
+        assert row["symbols"] == len(grp) and row["with_perf"] == grp["perf"].notna().sum()
+        if grp["perf"].notna().any():
+            assert row["mean_perf"] == pytest.approx(grp["perf"].mean())

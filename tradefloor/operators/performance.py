@@ -99,3 +99,23 @@ def compare_symbols(bars: DataFrame, start: str | None = None, end: str | None =
         F.max_by(F.struct("sma20", "sma50", "bb_upper", "bb_lower", "rsi", "macd", "signal"), "date").alias("b"),
     )
     return last.select("symbol", "perf", "b.*")
+
+
+def sector_performance(bars: DataFrame, fundamentals: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Rebased performance on the panel's last date summarised per sector.
+
+    Symbols without a profile or sector fall in the NULL sector; symbols
+    without a performance value (no bar on the first or last panel date)
+    are counted but do not enter the averages.
+    """
+    perf = top_gainers(bars, start, end).select("symbol", "perf")
+    sectors = fundamentals.select("symbol", F.trim("sector").alias("sector"))
+    joined = perf.join(sectors, "symbol", "left")
+    return joined.groupBy("sector").agg(
+        F.count("*").alias("symbols"),
+        F.count("perf").alias("with_perf"),
+        F.avg("perf").alias("mean_perf"),
+        F.percentile("perf", 0.5).alias("median_perf"),
+        F.max_by("symbol", "perf").alias("best_symbol"),
+        F.max("perf").alias("best_perf"),
+    )

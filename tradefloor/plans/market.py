@@ -180,3 +180,9 @@ def classification_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, base: str) -> DataFrame:
     return evaluation.roc_auc(load_bars(spark, base))
+
+
+def sector_performance(spark: SparkSession, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    from tradefloor.sources.tables import read_table
+
+    return performance.sector_performance(load_bars(spark, base), read_table(spark, base, "fundamentals"), start, end)

@@ -134,7 +134,7 @@ def soft_vote(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:
-    fits = candidate_fits(spark, base).persist()
+    fits = candidate_fits(spark, base, cross_validate=False).persist()
     best = models.ranked_models(fits, learners.CANDIDATES).where("best").select("symbol", "model")
     imp = fits.where(F.col("kind") == "imp").join(best.where(F.col("model").isin(*learners.TREE_MODELS)), ["symbol", "model"])
     w = Window.partitionBy("symbol").orderBy(F.col("importance").desc(), F.col("feature").asc())
