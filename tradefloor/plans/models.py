@@ -163,7 +163,7 @@ def _forecast_report(spark: SparkSession, base: str, f: float, symbols: DataFram
     if symbols is not None:
         rows = rows.join(symbols, "symbol", "left_semi")
     split = models.chronological_split(rows, f).persist()
-    counts = split.where(F.col("part") != "latest").groupBy("symbol").agg(F.count("*").alias("n_rows"))
+    counts = rows.where(F.col("label").isNotNull()).groupBy("symbol").agg(F.count("*").alias("n_rows"))
     accepted = counts.where(F.col("n_rows") >= MIN_SCREENER_ROWS).select("symbol")
     rejects = counts.where(F.col("n_rows") < MIN_SCREENER_ROWS).select(
         "symbol", F.format_string("only %d labelled feature rows; %d needed", F.col("n_rows"), F.lit(MIN_SCREENER_ROWS)).alias("reason")

@@ -1,9 +1,9 @@
 """DuckDB statements of what the deterministic queries return, used as test oracles.
 
 Each ``sql/<query>.sql`` file is the SQL for one query over the tables
-registered as views under their names.  ``{conformed_bars}``,
-``{strategy_frame}`` and ``{scored_standin}`` expand to the shared building
-blocks kept in files of the same names.
+registered as views under their names.  ``{name}`` expands to
+the statement in ``sql/<name>.sql``; ``conformed_bars``, ``strategy_frame``,
+``scored_standin`` and ``macd_lines`` are building blocks only.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-BUILDING_BLOCKS = ("conformed_bars", "strategy_frame", "scored_standin")
+BUILDING_BLOCKS = ("conformed_bars", "strategy_frame", "scored_standin", "macd_lines")
 
 
 def _expand(text: str, blocks: dict[str, str]) -> str:
@@ -22,7 +22,7 @@ def _expand(text: str, blocks: dict[str, str]) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    blocks = {n: (SQL_DIR / f"{n}.sql").read_text().strip() for n in BUILDING_BLOCKS}
+    blocks = {path.stem: path.read_text().strip() for path in SQL_DIR.glob("*.sql")}
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
         if path.stem in BUILDING_BLOCKS:
