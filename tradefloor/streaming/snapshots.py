@@ -4,8 +4,10 @@ Devices push whole collections as versions: one row per record plus a marker
 row (``record_id`` NULL, payload ``{"count": N}``) that completes the
 version.  The stream applies micro-batches with ``foreachBatch``:
 
-* every batch is stored under ``received/batch_id=<id>`` with overwrite, so
-  a replayed batch rewrites the same files and changes nothing;
+* every batch is stored under ``received/batch_id=<id>`` (partitioned by
+  collection and version) with overwrite, so a replayed batch rewrites the
+  same files and changes nothing, and a version's rows are read back by
+  partition pruning rather than by scanning everything received;
 * a per-version ledger (``versions/batch_id=<id>``) records record counts and
   markers, so completeness is decided from a small table, not from payloads;
 * a collection is replaced only by a complete version above its current one,
@@ -120,8 +122,9 @@ class SnapshotSync:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select("collection", "version", "record_id", "payload", "arrived_at")
-        batch.write.mode("overwrite").parquet(os.path.join(self.received, f"batch_id={batch_id}"))
-        mine = spark.read.parquet(os.path.join(self.received, f"batch_id={batch_id}"))
+        mine_path = os.path.join(self.received, f"batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy("collection", "version").parquet(mine_path)
+        mine = spark.read.option("basePath", mine_path).parquet(mine_path)
         version_ledger(mine).write.mode("overwrite").parquet(os.path.join(self.versions, f"batch_id={batch_id}"))
 
         ledger = spark.read.parquet(self.versions)
@@ -139,10 +142,15 @@ class SnapshotSync:
             if todo.isEmpty():
                 return
             versions_to_write = todo.select("collection", "version")
+            wanted = [(r["collection"], r["version"]) for r in versions_to_write.collect()]
+            # One (collection, version) pair per changed collection: a small,
+            # bounded list that prunes the received folders to those versions.
+            cond = F.lit(False)
+            for coll, ver in wanted:
+                cond = cond | ((F.col("collection") == coll) & (F.col("version") == ver))
             recs = (
-                spark.read.parquet(self.received)
+                self.read_received(spark).where(cond)
                 .select("collection", "version", "record_id", "payload")
-                .join(versions_to_write, ["collection", "version"])
                 .distinct()
             )
             content = recs.where(F.col("record_id").isNotNull()).unionByName(
@@ -171,7 +179,12 @@ class SnapshotSync:
         return cur.where(F.col("record_id").isNotNull()).select(*CURRENT_COLUMNS)
 
     def read_received(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.received).drop("batch_id")
+        """All stored rows; received/batch_id=N/collection=C/version=V folders."""
+        rows = spark.read.parquet(self.received)
+        return rows.select(
+            F.col("collection").cast("string").alias("collection"), F.col("version").cast("bigint").alias("version"),
+            "record_id", "payload", "arrived_at",
+        )
 
     def read_counters(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.counters)
