@@ -89,6 +89,7 @@ def test_discount_rounds_half_up(spark):
 
 
 def test_referral_limits(spark):
+    # Codes, staff ids and sign-up times are made up for the test.
     t0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
     codes = spark.createDataFrame(
         [("ABC", 0, 5), ("LIM", 1, 0)], "code STRING, usage_limit INT, used INT"
@@ -103,6 +104,7 @@ def test_referral_limits(spark):
 
 
 def test_activity_windows_include_and_exclude_their_edges(spark):
+    # Customers, phones and orders are made up for the test.
     as_of = datetime(2026, 1, 20, tzinfo=timezone.utc)
     people = spark.createDataFrame(
         [("C1", "081", as_of - timedelta(hours=24)), ("C2", "082", as_of - timedelta(hours=23))],
