@@ -158,3 +158,16 @@ def test_sector_performance_matches_a_pandas_summary(spark, sf001):
         assert row["symbols"] == len(grp) and row["with_perf"] == grp["perf"].notna().sum()
         if grp["perf"].notna().any():
             assert row["mean_perf"] == pytest.approx(grp["perf"].mean())
+
+
+def test_input_order_and_partitioning_do_not_matter(spark, sf001):
+    from tradefloor.sources.bars import conform_bars, read_raw_bars
+
+    raw = read_raw_bars(spark, sf001)
+    a = indicators.daily_returns(conform_bars(raw))
+    shuffled = raw.orderBy(F.rand(3)).repartition(5)
+    b = indicators.daily_returns(conform_bars(shuffled))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    m1 = smoothing.macd(conform_bars(raw))
+    m2 = smoothing.macd(conform_bars(raw.repartition(7, "fetched_at")))
+    assert m1.exceptAll(m2).count() == 0
