@@ -5,9 +5,9 @@ row (``record_id`` NULL, payload ``{"count": N}``) that completes the
 version.  The stream applies micro-batches with ``foreachBatch``:
 
 * every batch is stored under ``received/batch_id=<id>`` (partitioned by
-  collection and version) with overwrite, so a replayed batch rewrites the
-  same files and changes nothing, and a version's rows are read back by
-  partition pruning rather than by scanning everything received;
+  collection) with overwrite, so a replayed batch rewrites the same files
+  and changes nothing; a version's rows are read back through collection
+  pruning and a pushed-down version filter rather than a full scan;
 * a per-version ledger (``versions/batch_id=<id>``) records record counts and
   markers, so completeness is decided from a small table, not from payloads;
 * a collection is replaced only by a complete version above its current one,
@@ -123,7 +123,7 @@ class SnapshotSync:
         spark = batch.sparkSession
         batch = batch.select("collection", "version", "record_id", "payload", "arrived_at")
         mine_path = os.path.join(self.received, f"batch_id={batch_id}")
-        batch.write.mode("overwrite").partitionBy("collection", "version").parquet(mine_path)
+        batch.write.mode("overwrite").partitionBy("collection").parquet(mine_path)
         mine = spark.read.option("basePath", mine_path).parquet(mine_path)
         version_ledger(mine).write.mode("overwrite").parquet(os.path.join(self.versions, f"batch_id={batch_id}"))
 
@@ -179,7 +179,7 @@ class SnapshotSync:
         return cur.where(F.col("record_id").isNotNull()).select(*CURRENT_COLUMNS)
 
     def read_received(self, spark: SparkSession) -> DataFrame:
-        """All stored rows; received/batch_id=N/collection=C/version=V folders."""
+        """All stored rows; received/batch_id=N/collection=C folders."""
         rows = spark.read.parquet(self.received)
         return rows.select(
             F.col("collection").cast("string").alias("collection"), F.col("version").cast("bigint").alias("version"),
