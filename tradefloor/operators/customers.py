@@ -29,8 +29,13 @@ def _as_of(as_of: str):
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
-    """Trimmed records, digits-only phone and the sign-up rules each record fails."""
-    phone = digits_only("phone")
+    """Trimmed records, digits-only phone and the sign-up rules each record fails.
+
+    Text fields are trimmed and empty text becomes NULL, including a phone
+    with no digits and an empty label.
+    """
+    digits = digits_only("phone")
+    phone = F.when(F.length(digits) > 0, digits)
     name, address, city = blank_to_null("name"), blank_to_null("address"), blank_to_null("city")
     errors = rule_errors(
         [
@@ -43,7 +48,7 @@ def clean_customers(customers: DataFrame) -> DataFrame:
     )
     out = customers.select(
         "id", name.alias("name"), phone.alias("phone_digits"), city.alias("city"),
-        F.lower(F.trim("label")).alias("label"), errors.alias("errors"),
+        F.lower(blank_to_null("label")).alias("label"), errors.alias("errors"),
     )
     staff_ok = ~F.array_contains("errors", "name") & ~F.array_contains("errors", "phone")
     return out.select("*", staff_ok.alias("staff_ok"), (F.size("errors") == 0).alias("signup_ok"))

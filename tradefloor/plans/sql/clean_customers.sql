@@ -1,10 +1,10 @@
 WITH c AS (
   SELECT id,
          CASE WHEN length(trim(name)) > 0 THEN trim(name) END AS name,
-         regexp_replace(phone, '[^0-9]', '', 'g') AS phone_digits,
+         nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS phone_digits,
          CASE WHEN length(trim(address)) > 0 THEN trim(address) END AS address,
          CASE WHEN length(trim(city)) > 0 THEN trim(city) END AS city,
-         lower(trim(label)) AS label
+         lower(nullif(trim(label), '')) AS label
   FROM customers
 ),
 e AS (
