@@ -44,7 +44,7 @@ SCREENER_INPUTS = [
 ]
 
 
-def _whole(order: str = "date") -> Window:
+def _whole() -> Window:
     return series_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
