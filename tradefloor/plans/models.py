@@ -185,10 +185,7 @@ def _forecast_report(spark: SparkSession, base: str, f: float, symbols: DataFram
     return report, rejects
 
 
-def screener(spark: SparkSession, base: str, category: str | None = None, threshold: float = bt.DEFAULT_THRESHOLD) -> DataFrame:
-    """Watchlist ranked by forecast up-probability, with hold-out quality and a buy flag."""
-    symbols = member_symbols(spark, base, category)
-    report, _ = _forecast_report(spark, base, SCREENER_HOLDOUT, symbols, threshold)
+def _screener_rows(report: DataFrame) -> DataFrame:
     out = report.select(
         "symbol", "last_date", "last_price", "last_rsi", "accuracy", "precision", "prob_up_pct", "prob_down_pct",
         (F.col("strategy_return") * 100).alias("strategy_return_pct"),
@@ -202,12 +199,17 @@ def screener(spark: SparkSession, base: str, category: str | None = None, thresh
     return out.withColumn("candidate", candidate).orderBy(F.col("prob_up_pct").desc(), "symbol")
 
 
+def screener(spark: SparkSession, base: str, category: str | None = None, threshold: float = bt.DEFAULT_THRESHOLD) -> DataFrame:
+    """Watchlist ranked by forecast up-probability, with hold-out quality and a buy flag."""
+    report, _ = _forecast_report(spark, base, SCREENER_HOLDOUT, member_symbols(spark, base, category), threshold)
+    return _screener_rows(report)
+
+
 def screener_job(spark: SparkSession, base: str, report_path: str, rejects_path: str, category: str | None = None) -> DataFrame:
     """Write the ranked screener as CSV with a header and the rejected symbols, replacing earlier output."""
-    symbols = member_symbols(spark, base, category)
-    ranked = screener(spark, base, category).persist()
+    report, rejects = _forecast_report(spark, base, SCREENER_HOLDOUT, member_symbols(spark, base, category), bt.DEFAULT_THRESHOLD)
+    ranked = _screener_rows(report).persist()
     ranked.coalesce(1).write.mode("overwrite").option("header", True).csv(report_path)
-    _, rejects = _forecast_report(spark, base, SCREENER_HOLDOUT, symbols, bt.DEFAULT_THRESHOLD)
     rejects.write.mode("overwrite").parquet(rejects_path)
     return ranked
 
