@@ -185,7 +185,7 @@ def _forecast_report(spark: SparkSession, base: str, f: float, symbols: DataFram
     return report, rejects
 
 
-def _screener_rows(report: DataFrame) -> DataFrame:
+def _screener_rows(report: DataFrame, ranked: bool = True) -> DataFrame:
     out = report.select(
         "symbol", "last_date", "last_price", "last_rsi", "accuracy", "precision", "prob_up_pct", "prob_down_pct",
         (F.col("strategy_return") * 100).alias("strategy_return_pct"),
@@ -196,7 +196,8 @@ def _screener_rows(report: DataFrame) -> DataFrame:
         (F.col("prob_up_pct") >= 65) & (F.col("last_rsi") < 70)
         & (F.col("strategy_return_pct") > 0) & (F.col("strategy_return_pct") >= F.col("buy_hold_return_pct"))
     )
-    return out.withColumn("candidate", candidate).orderBy(F.col("prob_up_pct").desc(), "symbol")
+    out = out.withColumn("candidate", candidate)
+    return out.orderBy(F.col("prob_up_pct").desc(), "symbol") if ranked else out
 
 
 def screener(spark: SparkSession, base: str, category: str | None = None, threshold: float = bt.DEFAULT_THRESHOLD) -> DataFrame:
@@ -214,6 +215,23 @@ def screener_job(spark: SparkSession, base: str, report_path: str, rejects_path:
     return ranked
 
 
+def screener_by_category(spark: SparkSession, base: str, threshold: float = bt.DEFAULT_THRESHOLD) -> DataFrame:
+    """The screener for every universe category at once, ranked within each category.
+
+    Each symbol is fitted once however many categories list it; the category
+    bridge table is joined afterwards, so overlapping watchlists cost nothing
+    extra.
+    """
+    from tradefloor.sources.universe import universe_members
+
+    members = universe_members(spark, base).select("category", "symbol")
+    report, _ = _forecast_report(spark, base, SCREENER_HOLDOUT, members.select("symbol").distinct(), threshold)
+    rows = _screener_rows(report, ranked=False).join(members, "symbol")
+    w = Window.partitionBy("category").orderBy(F.col("prob_up_pct").desc(), F.col("symbol"))
+    ranked = rows.withColumn("rank", F.row_number().over(w))
+    return ranked.select("category", "rank", *[c for c in rows.columns if c not in ("category",)])
+
+
 def risk_report(spark: SparkSession, base: str, run_id: str = "run", symbols: list[str] | None = None, threshold: float = bt.DEFAULT_THRESHOLD) -> DataFrame:
     """Screener figures on a 20% hold-out plus CAGR, drawdown and Sharpe, tagged with ``run_id``."""
     chosen = None
