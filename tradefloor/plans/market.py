@@ -6,6 +6,8 @@ exchange-local date, NaN as NULL, rows without a close dropped).
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradefloor.operators import backtest as bt
@@ -152,17 +154,19 @@ def min_history(spark: SparkSession, base: str) -> DataFrame:
 
 def rebased_performance(spark: SparkSession, base: str, start: str | None = None, end: str | None = None, base_rule: str = "strict") -> DataFrame:
     """Close as percent change from the panel's first date."""
-    return performance.rebased_performance(load_bars(spark, base), start, end, base_rule)
+    return performance.rebased_performance(load_bars(spark, base, start, end), start, end, base_rule)
 
 
 def top_gainers(spark: SparkSession, base: str, start: str | None = None, end: str | None = None, base_rule: str = "strict") -> DataFrame:
     """Symbols ranked by rebased performance on the last date."""
-    return performance.top_gainers(load_bars(spark, base), start, end, base_rule)
+    return performance.top_gainers(load_bars(spark, base, start, end), start, end, base_rule)
 
 
 def compare_symbols(spark: SparkSession, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Comparison table with charting-library indicator conventions."""
-    return performance.compare_symbols(load_bars(spark, base), start, end)
+    last = end or performance.COMPARE_AS_OF
+    first = start or (date.fromisoformat(last) - timedelta(days=performance.COMPARE_DAYS)).isoformat()
+    return performance.compare_symbols(load_bars(spark, base, first, last), first, last)
 
 
 def align_predictions(spark: SparkSession, base: str) -> DataFrame:

@@ -11,10 +11,12 @@ bounds every per-symbol group by the calendar rather than by data volume.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradefloor.functions.columns import local_date, nan_to_null
+from tradefloor.functions.columns import EXCHANGE_UTC_OFFSET_HOURS, local_date, nan_to_null
 from tradefloor.sources.tables import read_table
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "adj_close"]
@@ -57,9 +59,33 @@ def conform_bars(raw: DataFrame) -> DataFrame:
     return latest.where(F.col("close").isNotNull()).select(*cols)
 
 
-def load_bars(spark: SparkSession, base: str) -> DataFrame:
-    """Read and conform the bar table of a folder of Parquet tables."""
-    return conform_bars(read_raw_bars(spark, base))
+def load_bars(spark: SparkSession, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Read and conform the bar table of a folder of Parquet tables.
+
+    ``start`` / ``end`` (inclusive exchange-local dates) become bounds on the
+    raw ``ts`` column, which Parquet can use to skip row groups.  A trading
+    date is a function of ``ts``, so filtering before de-duplication keeps
+    exactly the bars of those dates.
+    """
+    return conform_bars(restrict_sessions(read_raw_bars(spark, base), start, end))
+
+
+def session_start(day: str) -> datetime:
+    """The UTC instant at which an exchange-local date begins."""
+    d = date.fromisoformat(day)
+    local_midnight = datetime(d.year, d.month, d.day, tzinfo=timezone(timedelta(hours=EXCHANGE_UTC_OFFSET_HOURS)))
+    return local_midnight.astimezone(timezone.utc)
+
+
+def restrict_sessions(raw: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Raw bars whose exchange-local date lies in [start, end] (either bound optional)."""
+    out = raw
+    if start is not None:
+        out = out.where(F.col("ts") >= F.lit(session_start(start)))
+    if end is not None:
+        following = (date.fromisoformat(end) + timedelta(days=1)).isoformat()
+        out = out.where(F.col("ts") < F.lit(session_start(following)))
+    return out
 
 
 def _reject_reasons(b: DataFrame) -> Column:
@@ -175,7 +201,19 @@ def price_basis_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trailing_period_query(spark: SparkSession, base: str, as_of: str = "2026-01-21", period: str = "2y") -> DataFrame:
-    return trailing_period(load_bars(spark, base), as_of, period)
+    """Bars of the trailing period; the period's bounds also prune the scan."""
+    first = _months_before(date.fromisoformat(as_of), PERIOD_MONTHS[period]) + timedelta(days=1)
+    return trailing_period(load_bars(spark, base, first.isoformat(), as_of), as_of, period)
+
+
+def _months_before(d: date, months: int) -> date:
+    """Calendar months back, clamping to the month's last day (as ``add_months``)."""
+    import calendar
+
+    total = d.year * 12 + (d.month - 1) - months
+    year, month = divmod(total, 12)
+    last = calendar.monthrange(year, month + 1)[1]
+    return date(year, month + 1, min(d.day, last))
 
 
 def complete_rows_query(spark: SparkSession, base: str) -> DataFrame:
