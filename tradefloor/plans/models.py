@@ -159,9 +159,12 @@ def predict_latest(spark: SparkSession, base: str) -> DataFrame:
 
 def _forecast_report(spark: SparkSession, base: str, f: float, symbols: DataFrame | None, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Per-symbol forecast and test-period backtest figures, plus rejected symbols."""
-    rows = feats.screener_features(load_bars(spark, base), horizon=1)
+    bars = load_bars(spark, base)
     if symbols is not None:
-        rows = rows.join(symbols, "symbol", "left_semi")
+        # Restrict the bars, not the features: the watchlist filter then runs
+        # before the windows and the per-symbol recurrence pass.
+        bars = bars.join(symbols, "symbol", "left_semi")
+    rows = feats.screener_features(bars, horizon=1)
     split = models.chronological_split(rows, f).persist()
     counts = rows.where(F.col("label").isNotNull()).groupBy("symbol").agg(F.count("*").alias("n_rows"))
     accepted = counts.where(F.col("n_rows") >= MIN_SCREENER_ROWS).select("symbol")
