@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradefloor.functions.columns import safe_div
+from tradefloor.functions.lineage import materialize
 from tradefloor.functions.ordering import dense_index
 from tradefloor.functions.windows import series_window
 from tradefloor.operators.indicators import full_mean, full_std
@@ -52,14 +53,24 @@ def rebased_performance(bars: DataFrame, start: str | None = None, end: str | No
 def top_gainers(bars: DataFrame, start: str | None = None, end: str | None = None, base: str = "strict") -> DataFrame:
     """Symbols ranked by perf on the panel's last date, NULL last, ties by symbol.
 
-    The rank is a global numbering over a range-sorted table, computed
-    per partition plus offsets, so no task holds every symbol.
+    One pass reduces the panel to one row per symbol (first and last bar),
+    which is checkpointed; the panel's first and last dates and the global
+    numbering (per partition plus offsets) then run on that small table, so
+    neither the bar pipeline is recomputed nor any task holds every symbol.
     """
+    if base not in ("strict", "first_valid"):
+        raise ValueError("base must be 'strict' or 'first_valid'")
     p = panel(bars.select("symbol", "date", "close"), start, end)
-    d1 = p.select(F.max("date")).scalar()
-    perf = (safe_div(F.col("close"), F.col("base_close")) - 1) * 100
-    r = _rebase(p, base).select("symbol", "date", perf.alias("perf"))
-    last = r.groupBy("symbol").agg(F.max(F.when(F.col("date") == d1, F.col("perf"))).alias("perf"))
+    ends = p.groupBy("symbol").agg(
+        F.min_by(F.struct("date", "close"), "date").alias("first"),
+        F.max_by(F.struct("date", "close"), "date").alias("last"),
+    )
+    ends = materialize(ends)
+    d0 = ends.select(F.min("first.date")).scalar()
+    d1 = ends.select(F.max("last.date")).scalar()
+    base_close = F.col("first.close") if base == "first_valid" else F.when(F.col("first.date") == d0, F.col("first.close"))
+    perf = F.when(F.col("last.date") == d1, (safe_div(F.col("last.close"), base_close) - 1) * 100)
+    last = ends.select("symbol", perf.alias("perf"))
     ranked = dense_index(last, [F.col("perf").desc_nulls_last(), F.col("symbol").asc()], "rank")
     return ranked.select("symbol", "perf", F.col("rank").cast("int").alias("rank"))
 
