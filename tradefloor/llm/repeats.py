@@ -11,8 +11,11 @@ windows have equal anchors, and neighbouring windows mostly share one.  A run
 of windows with one anchor is ordered as one row:
 
 1. by the anchor's string; an anchor seen once cannot lie in a repeated window;
-2. by the whole run; of equal runs, all but the earliest are repeats;
-3. by single windows, for the few runs that share an anchor and differ.
+2. by the whole run; of equal runs, all but the earliest are repeats.
+
+The few runs that share an anchor and differ go through further passes, in
+blocks of eight windows and then one by one.  The digit of a block is what all
+its windows have in common.
 """
 
 from __future__ import annotations
@@ -32,7 +35,11 @@ from tradefloor.sources.tables import read_table
 WINDOW_BYTES = 100
 POSITION_BITS = 20
 CHUNK = 1 << 18
-RUN_SCHEMA = "anchor BIGINT, run BIGINT, doc_id BIGINT, start BIGINT, windows INT"
+BLOCK_WINDOWS = (8, 1)
+# A run of windows: hash of what its windows share, hash of all its bytes, and the shared part's distance from the start.
+RUN_COLUMNS = ["digit", "run", "doc_id", "start", "windows", "shared_at"]
+RUN_SCHEMA = "digit BIGINT, run BIGINT, doc_id BIGINT, start BIGINT, windows INT, shared_at INT"
+JUDGED_COLUMNS = ["doc_id", "start", "windows", "shared_at", "repeated"]
 
 _random = np.random.default_rng(20_240_229)
 _BYTE_CODES = _random.integers(0, 2**64, 256, dtype=np.uint64)
@@ -57,7 +64,7 @@ class WindowHasher:
 
     def __init__(self, window: int):
         self.window = window
-        self.anchor_bytes = max(1, window * 2 // 5)
+        self.anchor_bytes = max(1, window * 3 // 10)
         self.reach = window - self.anchor_bytes + 1
         self.power, self.inverse = _powers(_BASE, CHUNK + window + 1), _powers(_INVERSE, CHUNK + window + 1)
 
@@ -72,8 +79,8 @@ class WindowHasher:
     def hashes(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mix((sums[end] - sums[start]) * self.inverse[start])
 
-    def runs(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Anchor hash, run hash, first start and number of windows of each run in a chunk."""
+    def runs(self, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Anchor hash, run hash, first start, number of windows and the anchor's distance of each run in a chunk."""
         n = len(sums) - 1
         grams = _mix((sums[self.anchor_bytes :] - sums[: n - self.anchor_bytes + 1]) * self.inverse[: n - self.anchor_bytes + 1])
         low = np.uint64((1 << POSITION_BITS) - 1)
@@ -88,127 +95,131 @@ class WindowHasher:
         first = np.flatnonzero(np.diff(place, prepend=-1))
         windows = np.diff(first, append=len(place))
         whole = self.hashes(sums, first, first + windows + self.window - 1) ^ windows.astype(np.uint64)
-        return grams[place[first]], whole, first, windows
+        return grams[place[first]], whole, first, windows, place[first] - first
 
 
 def _bytes_of(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def _run_batch(pieces: list[tuple]) -> pa.RecordBatch:
+    digit, run, doc, start, windows, shared_at = (np.concatenate(c) for c in zip(*pieces))
+    columns = digit.view(np.int64), run.view(np.int64), doc, start, windows.astype(np.int32), shared_at.astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], RUN_COLUMNS)
+
+
 def _runs(docs: DataFrame, window: int) -> DataFrame:
+    """The runs of windows of every document, one row for each."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WindowHasher(window)
-        names = ["anchor", "run", "doc_id", "start", "windows"]
         for batch in batches:
-            out: list[list[np.ndarray]] = []
+            out: list[tuple] = []
             rows = 0
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for begin, sums in hasher.chunks(np.frombuffer(_bytes_of(text.as_py()), dtype=np.uint8)):
-                    anchor, whole, first, windows = hasher.runs(sums)
-                    out.append([anchor.view(np.int64), whole.view(np.int64), np.full(len(first), doc), begin + first, windows.astype(np.int32)])
+                    anchor, whole, first, windows, at = hasher.runs(sums)
+                    out.append((anchor, whole, np.full(len(first), doc), begin + first, windows, at))
                     rows += len(first)
                 if rows >= 50_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names)
+                    yield _run_batch(out)
                     out, rows = [], 0
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names)
+                yield _run_batch(out)
 
-    return docs.mapInArrow(run, RUN_SCHEMA)
+    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(run, RUN_SCHEMA)
 
 
 def _judged(runs: DataFrame) -> DataFrame:
-    """Runs whose anchor occurs again: ``repeated`` ones have an earlier equal run, the others need a look at their windows.
+    """Runs whose digit occurs again: ``repeated`` ones have an earlier equal run, the others need a deeper look.
 
-    Rows arrive sorted and are read as a stream, so a frequent anchor takes no
-    memory.  The earliest of equal runs is the only one that can hold the
-    earliest copy of a window.
+    Rows arrive sorted and are read as a stream, so a frequent digit takes no
+    memory.  Only the earliest of equal runs can hold the earliest copy of a
+    window, so only that one is looked at again.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None  # the last row so far; whether its anchor had another run before it
-        waiting = None  # the first run of an anchor, until a different run shares the anchor
+        before = None  # digit and run of the last row so far
+        waiting = None  # the first run of a digit, until a different run shares the digit
         for batch in batches:
             if not batch.num_rows:
                 continue
-            anchor, whole, doc, start, windows = (np.asarray(c) for c in batch.columns)
-            same_anchor = np.empty(len(anchor), dtype=bool)
-            same_run = np.empty(len(anchor), dtype=bool)
-            same_anchor[1:] = anchor[1:] == anchor[:-1]
-            same_anchor[0] = before is not None and before[0] == anchor[0]
-            same_run[1:] = same_anchor[1:] & (whole[1:] == whole[:-1])
-            same_run[0] = same_anchor[0] and before[1] == whole[0]
-            other = same_anchor & ~same_run  # a further run of the same anchor
-            opens = np.flatnonzero(~same_anchor)
-            # the anchor's first run is looked at if one of its later rows is another run
-            group = np.cumsum(~same_anchor)
+            digit, whole, *columns = (np.asarray(c) for c in batch.columns)
+            same_digit = np.concatenate([[before is not None and before[0] == digit[0]], digit[1:] == digit[:-1]])
+            same_run = same_digit & np.concatenate([[before is not None and before[1] == whole[0]], whole[1:] == whole[:-1]])
+            differs = same_digit & ~same_run
+            group = np.cumsum(~same_digit)  # 0: the digit of the batch before
             contested = np.zeros(group[-1] + 1, dtype=bool)
-            contested[group[other]] = True
-            first = opens[contested[group[opens]]]
-            extra = []
-            if waiting is not None and contested[0]:
-                extra = [waiting]
-            if len(opens):
-                waiting = None if contested[group[-1]] else (anchor[opens[-1]], doc[opens[-1]], start[opens[-1]], windows[opens[-1]])
-            elif contested[0]:
+            contested[group[differs]] = True
+            opens = np.flatnonzero(~same_digit)
+            extra = [waiting] if waiting is not None and contested[0] else []
+            if contested[group[-1]]:
                 waiting = None
-            before = (anchor[-1], whole[-1])
-            chosen = np.concatenate([np.flatnonzero(same_run), np.flatnonzero(other), first])
-            columns = [np.concatenate([c[chosen], np.array([e[i] for e in extra], dtype=c.dtype)]) for i, c in enumerate((anchor, doc, start, windows))]
+            elif len(opens):
+                waiting = [c[opens[-1]] for c in columns]
+            before = digit[-1], whole[-1]
+            chosen = np.concatenate([np.flatnonzero(same_run), np.flatnonzero(differs), opens[contested[group[opens]]]])
+            columns = [np.concatenate([c[chosen], np.array([e[i] for e in extra], dtype=c.dtype)]) for i, c in enumerate(columns)]
             repeated = np.arange(len(columns[0])) < same_run.sum()
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, repeated)], ["anchor", "doc_id", "start", "windows", "repeated"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, repeated)], JUDGED_COLUMNS)
 
-    dealt = runs.repartition("anchor").sortWithinPartitions("anchor", "run", "doc_id", "start")
-    return dealt.mapInArrow(judge, "anchor BIGINT, doc_id BIGINT, start BIGINT, windows INT, repeated BOOLEAN")
+    dealt = runs.repartition("digit").sortWithinPartitions("digit", "run", "doc_id", "start")
+    return dealt.mapInArrow(judge, "doc_id BIGINT, start BIGINT, windows INT, shared_at INT, repeated BOOLEAN")
 
 
 def _with_texts(docs: DataFrame, found: DataFrame, columns: list[str]) -> DataFrame:
+    """``docs`` with a list of what was found in each; always the same join, so that Spark moves the texts once."""
     lists = found.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("_found"))
-    return docs.join(lists, "doc_id", "left")
+    return docs.join(lists.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
 
 
-def _single_windows(docs: DataFrame, contested: DataFrame, window: int) -> DataFrame:
-    """(anchor, window, doc_id, start) for every window of the contested runs."""
+def _blocks(docs: DataFrame, contested: DataFrame, window: int, size: int) -> DataFrame:
+    """The contested runs cut into runs of at most ``size`` windows, at fixed distances from what they share."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WindowHasher(window)
         for batch in batches:
             for doc, text, found in zip(batch.column("doc_id"), batch.column("text"), batch.column("_found")):
-                anchor, start, windows = (found.values.field(i).to_numpy() for i in range(3))
-                data = np.frombuffer(_bytes_of(text.as_py()), dtype=np.uint8)
-                for begin, sums in hasher.chunks(data):
+                if not found.is_valid:
+                    continue
+                start, windows, shared_at = (found.values.field(i).to_numpy().astype(np.int64) for i in range(3))
+                for begin, sums in hasher.chunks(np.frombuffer(_bytes_of(text.as_py()), dtype=np.uint8)):
                     of = np.flatnonzero((start >= begin) & (start < begin + CHUNK))
                     if not of.size:
                         continue
                     count = windows[of]
-                    each = np.repeat(start[of] - begin, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                    hashes = hasher.hashes(sums, each, each + window).view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.repeat(anchor[of], count)), pa.array(hashes), pa.array(np.full(len(each), doc.as_py())), pa.array(each + begin)],
-                        ["anchor", "window", "doc_id", "start"],
-                    )
+                    step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                    at = np.repeat(start[of] - begin, count) + step
+                    distance = np.repeat(shared_at[of], count) - step
+                    opens = np.flatnonzero((step == 0) | (np.diff(distance // size, prepend=-1) != 0))
+                    number = np.diff(opens, append=len(at))
+                    first, distance = at[opens], distance[opens]
+                    shared = first + distance % size  # where the last window of a whole block starts
+                    end = shared + (window - size + 1 if size > 1 else window // 2)
+                    digit = hasher.hashes(sums, shared, end)
+                    whole = hasher.hashes(sums, first, first + number + window - 1) ^ number.astype(np.uint64)
+                    yield _run_batch([(digit, whole, np.full(len(first), doc.as_py()), first + begin, number, distance)])
 
-    texts = _with_texts(docs, contested, ["anchor", "start", "windows"]).where("_found IS NOT NULL").select("doc_id", "text", "_found")
-    return texts.mapInArrow(cut, "anchor BIGINT, window BIGINT, doc_id BIGINT, start BIGINT")
+    return _with_texts(docs, contested, ["start", "windows", "shared_at"]).mapInArrow(cut, RUN_SCHEMA)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
-    """(doc_id, start, length) of byte ranges covered by windows that also start earlier; ranges may overlap."""
+    """(doc_id, start, windows) of the runs of windows that also start earlier."""
     judged = written(_judged(_runs(docs, window)), "judged-runs")
-    singles = _single_windows(docs, judged.where("NOT repeated"), window)
-    firsts = singles.groupBy("anchor", "window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-    singles_again = singles.join(firsts.where("n > 1"), ["anchor", "window"])
-    later = singles_again.where(F.struct("doc_id", "start") > F.col("first")).select("doc_id", "start", F.lit(window).alias("length"))
-    whole = judged.where("repeated").select("doc_id", "start", (F.col("windows") + (window - 1)).alias("length"))
-    return whole.unionByName(later)
+    spans = judged.where("repeated")
+    for size in BLOCK_WINDOWS:
+        judged = _judged(_blocks(docs, judged.where("NOT repeated"), window, size))
+        spans = spans.unionByName(judged.where("repeated"))
+    return spans.select("doc_id", "start", "windows")
 
 
-def removed_ranges(found: pa.Scalar) -> list[tuple[int, int]]:
-    """Disjoint (start, end) ranges in order, touching ones joined, of a list of (start, length)."""
+def removed_ranges(found: pa.Scalar, window: int) -> list[tuple[int, int]]:
+    """Disjoint (start, end) ranges in order, touching ones joined, of a list of (start, windows)."""
     if not found.is_valid or not len(found.values):
         return []
-    start, length = (found.values.field(i).to_numpy() for i in (0, 1))
+    start, windows = (found.values.field(i).to_numpy() for i in (0, 1))
     order = np.argsort(start, kind="stable")
-    start, end = start[order], np.maximum.accumulate((start + length)[order])
+    start, end = start[order], np.maximum.accumulate((start + windows + window - 1)[order])
     opens = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]]))
     closes = np.append(opens[1:] - 1, len(start) - 1)
     return list(zip(start[opens].tolist(), end[closes].tolist()))
@@ -228,9 +239,8 @@ def map_repeats(
     """
     new_fields = docs.sparkSession.createDataFrame([], schema).schema
     new_names = new_fields.names
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
-    found = repeated_spans(texts, window)
-    joined = _with_texts(docs.withColumn("_text", F.col("text").cast("string")), found, ["start", "length"])
+    docs = docs.withColumns({"doc_id": F.col("doc_id").cast("bigint"), "text": F.col("text").cast("string")})
+    joined = _with_texts(docs, repeated_spans(docs, window), ["start", "windows"])
     others = [c for c in docs.columns if c not in new_names]
     result = docs.select(*others).schema
     for field in new_fields:
@@ -239,11 +249,11 @@ def map_repeats(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [convert(t.as_py(), removed_ranges(f)) for t, f in zip(batch.column("_text"), batch.column("_found"))]
+            rows = [convert(t.as_py(), removed_ranges(f, window)) for t, f in zip(batch.column("text"), batch.column("_found"))]
             new = zip(*rows) if rows else [()] * len(new_names)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *(pa.array(v, t) for v, t in zip(new, types))], [*others, *new_names])
 
-    return joined.select(*others, "_text", "_found").mapInArrow(run, result)
+    return joined.mapInArrow(run, result)
 
 
 def _digest(text: str | None, ranges: list[tuple[int, int]]) -> tuple[int, int, int, str]:
