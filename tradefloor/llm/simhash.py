@@ -182,6 +182,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return prints.join(of_print, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id.
+
+    Rows that repeat a doc_id stay or go together; rows without one stay.
+    """
+    copies = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and its group of near copies."""
     found = near_duplicates(read_table(spark, sf_dir, "documents"))
