@@ -1,7 +1,7 @@
 import hashlib
 import random
 
-from tradefloor.llm.repeats import CHUNK, _digest, map_repeats
+from tradefloor.llm.repeats import CHUNK, _digest, map_repeats, without_repeats
 
 SCHEMA = "n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, kept_sha256 STRING"
 
@@ -52,3 +52,13 @@ def test_other_columns_stay_and_rows_without_id_are_kept(spark):
     out = map_repeats(frame.withColumnRenamed("found", "start"), _digest, SCHEMA).collect()
     assert len(out) == 3 and {r["start"] for r in out} == {"a", "b"}
     assert map_repeats(frame.where("false"), _digest, SCHEMA).collect() == []
+
+
+def test_trimmed_texts_keep_whole_characters(spark):
+    rows = [(1, "é" * 60, 60, "s"), (2, "x" + "è" * 3 + "é" * 60 + " tail", 69, "t"), (3, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, n_chars BIGINT, source STRING")
+    out = without_repeats(docs)
+    assert out.columns == docs.columns
+    texts = {r.doc_id: (r.text, r.n_chars, r.source) for r in out.collect()}
+    assert texts[3] == (None, None, None) and texts[2] == ("xèèè tail", 9, "t")
+    assert texts[1][0] == "é" * len(texts[1][0]) and texts[1][1] == len(texts[1][0])

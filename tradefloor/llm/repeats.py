@@ -36,6 +36,7 @@ WINDOW_BYTES = 100
 POSITION_BITS = 20
 CHUNK = 1 << 18
 BLOCK_WINDOWS = (8, 1)
+RUNS_AT_ONCE = 100_000
 # A run of windows: hash of what its windows share, hash of all its bytes, and the shared part's distance from the start.
 RUN_COLUMNS = ["digit", "run", "doc_id", "start", "windows", "shared_at"]
 RUN_SCHEMA = "digit BIGINT, run BIGINT, doc_id BIGINT, start BIGINT, windows INT, shared_at INT"
@@ -102,32 +103,47 @@ def _bytes_of(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _run_batch(pieces: list[tuple]) -> pa.RecordBatch:
-    digit, run, doc, start, windows, shared_at = (np.concatenate(c) for c in zip(*pieces))
-    columns = digit.view(np.int64), run.view(np.int64), doc, start, windows.astype(np.int32), shared_at.astype(np.int32)
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], RUN_COLUMNS)
+def _run_batches(pieces: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Rows of RUN_COLUMNS from arrays of them, with the equal runs of each batch already judged.
+
+    Of equal runs only the earliest goes on to its digit's group.  The others
+    are repeats for certain: they get a negative number of windows and a
+    digit of their own, so a frequent run doesn't fill one task.
+    """
+
+    def batch(held: list[tuple]) -> pa.RecordBatch:
+        digit, run, doc, start, windows, shared_at = (np.concatenate(c) for c in zip(*held))
+        order = np.lexsort((start, doc, run, digit))
+        again = order[1:][(digit[order[1:]] == digit[order[:-1]]) & (run[order[1:]] == run[order[:-1]])]
+        digit[again] = _mix(_mix(doc[again].astype(np.uint64)) + start[again].astype(np.uint64))
+        windows[again] *= -1
+        columns = digit.view(np.int64), run.view(np.int64), doc, start, windows.astype(np.int32), shared_at.astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], RUN_COLUMNS)
+
+    held: list[tuple] = []
+    rows = 0
+    for piece in pieces:
+        held.append(piece)
+        rows += len(piece[0])
+        if rows >= RUNS_AT_ONCE:
+            yield batch(held)
+            held, rows = [], 0
+    if held:
+        yield batch(held)
 
 
 def _runs(docs: DataFrame, window: int) -> DataFrame:
     """The runs of windows of every document, one row for each."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         hasher = WindowHasher(window)
         for batch in batches:
-            out: list[tuple] = []
-            rows = 0
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for begin, sums in hasher.chunks(np.frombuffer(_bytes_of(text.as_py()), dtype=np.uint8)):
                     anchor, whole, first, windows, at = hasher.runs(sums)
-                    out.append((anchor, whole, np.full(len(first), doc), begin + first, windows, at))
-                    rows += len(first)
-                if rows >= 50_000:
-                    yield _run_batch(out)
-                    out, rows = [], 0
-            if out:
-                yield _run_batch(out)
+                    yield anchor, whole, np.full(len(first), doc), begin + first, windows, at
 
-    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(run, RUN_SCHEMA)
+    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(lambda b: _run_batches(pieces(b)), RUN_SCHEMA)
 
 
 def _judged(runs: DataFrame) -> DataFrame:
@@ -147,7 +163,10 @@ def _judged(runs: DataFrame) -> DataFrame:
             digit, whole, *columns = (np.asarray(c) for c in batch.columns)
             same_digit = np.concatenate([[before is not None and before[0] == digit[0]], digit[1:] == digit[:-1]])
             same_run = same_digit & np.concatenate([[before is not None and before[1] == whole[0]], whole[1:] == whole[:-1]])
-            differs = same_digit & ~same_run
+            known = columns[2] < 0
+            differs = same_digit & ~same_run & ~known
+            same_run |= known
+            columns[2] = np.abs(columns[2])
             group = np.cumsum(~same_digit)  # 0: the digit of the batch before
             contested = np.zeros(group[-1] + 1, dtype=bool)
             contested[group[differs]] = True
@@ -176,7 +195,7 @@ def _with_texts(docs: DataFrame, found: DataFrame, columns: list[str]) -> DataFr
 def _blocks(docs: DataFrame, contested: DataFrame, window: int, size: int) -> DataFrame:
     """The contested runs cut into runs of at most ``size`` windows, at fixed distances from what they share."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         hasher = WindowHasher(window)
         for batch in batches:
             for doc, text, found in zip(batch.column("doc_id"), batch.column("text"), batch.column("_found")):
@@ -198,9 +217,9 @@ def _blocks(docs: DataFrame, contested: DataFrame, window: int, size: int) -> Da
                     end = shared + (window - size + 1 if size > 1 else window // 2)
                     digit = hasher.hashes(sums, shared, end)
                     whole = hasher.hashes(sums, first, first + number + window - 1) ^ number.astype(np.uint64)
-                    yield _run_batch([(digit, whole, np.full(len(first), doc.as_py()), first + begin, number, distance)])
+                    yield digit, whole, np.full(len(first), doc.as_py()), first + begin, number, distance
 
-    return _with_texts(docs, contested, ["start", "windows", "shared_at"]).mapInArrow(cut, RUN_SCHEMA)
+    return _with_texts(docs, contested, ["start", "windows", "shared_at"]).mapInArrow(lambda b: _run_batches(pieces(b)), RUN_SCHEMA)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -267,6 +286,32 @@ def _kept(data: bytes, ranges: list[tuple[int, int]]) -> bytes:
     return b"".join(data[a:b] for a, b in zip(ends, starts))
 
 
+def _trimmed(text: str | None, ranges: list[tuple[int, int]]) -> tuple[str | None, int | None]:
+    if not ranges:
+        return text, None if text is None else len(text)
+    data = _bytes_of(text)
+    inside = lambda at: at < len(data) and data[at] & 0xC0 == 0x80  # not the first byte of a character
+    whole = []
+    for start, end in ranges:
+        while inside(start):
+            start += 1
+        while inside(end):
+            end -= 1
+        if start < end:
+            whole.append((start, end))
+    text = _kept(data, whole).decode("utf-8", "surrogatepass")
+    return text, len(text)
+
+
+def without_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+    """``docs`` with repeated bytes cut out of text, and n_chars set to what remains.
+
+    Characters that a range only covers in part are kept, so texts stay valid.
+    Documents stay even if no text is left.
+    """
+    return map_repeats(docs, _trimmed, "text STRING, n_chars BIGINT", window).select(*docs.columns)
+
+
 def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many bytes of each document repeat earlier text, and a digest of what remains."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
