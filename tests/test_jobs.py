@@ -38,17 +38,8 @@ def test_backup_masks_secrets_and_restore_skips_staff(spark, sf001):
     pins = spark.read.json(os.path.join(folder, "customers")).select("pin").distinct().collect()
     assert {r[0] for r in pins} <= {"***", None}
     schemas = {"products": SCHEMAS["products"], "customers": SCHEMAS["customers"], "orders": SCHEMAS["shop_orders"]}
-    restored = {r["collection"]: r["rows"] for r in restore_backup(spark, folder, os.path.join(root, "restored"), schemas).collect()}
+    restored = {r["collection"]: r["rows"] for r in restore_backup(spark, folder, os.path.join(root, "restored"), schemas, tables).collect()}
     assert restored == {"products": tables["products"].count(), "orders": tables["shop_orders"].count(), "customers": tables["customers"].count()}
     assert not os.path.exists(os.path.join(root, "restored", "admins"))
-
-
-def test_risk_report_appends_runs(spark, data_root):
-    from tradefloor.plans.models import risk_report_job
-
-    base = os.path.join(data_root, "sf0.001")
-    log = os.path.join(tempfile.mkdtemp(prefix="tradefloor-test-"), "log")
-    one = risk_report_job(spark, base, log, "first").count()
-    both = risk_report_job(spark, base, log, "second")
-    counts = {r["run_id"]: r["count"] for r in both.groupBy("run_id").count().collect()}
-    assert counts == {"first": one, "second": one}
+    pins = spark.read.parquet(os.path.join(root, "restored", "customers")).select("id", "pin")
+    assert pins.exceptAll(tables["customers"].select("id", "pin")).isEmpty()

@@ -1,11 +1,8 @@
-"""Direction models: exact splits, a planted signal is learned, a random walk is not."""
+"""Direction models: exact splits and scaling."""
 
 from datetime import date, timedelta
 
-import numpy as np
-import pytest
-
-from tradefloor.operators import learners, models
+from tradefloor.operators import models
 
 
 def test_chronological_split_holds_out_the_ceiling(spark):
@@ -16,27 +13,8 @@ def test_chronological_split_holds_out_the_ceiling(spark):
     assert parts.count("test") == 3 and parts.count("train") == 15 and parts[-1] == "latest"
 
 
-@pytest.mark.parametrize("name", learners.CANDIDATES)
-def test_planted_signal_is_learned(name):
-    rng = np.random.default_rng(7)
-    x = rng.normal(size=(900, 6))
-    y = (x[:, 0] - 0.7 * x[:, 2] > 0).astype(float)
-    model = learners.make_model(name).fit(x[:600], y[:600])
-    acc = ((model.predict_proba(x[600:]) > 0.5) == y[600:]).mean()
-    assert acc > 0.8
-
-
-@pytest.mark.parametrize("name", ["forest", "boosted"])
-def test_random_labels_stay_near_chance(name):
-    rng = np.random.default_rng(11)
-    x = rng.normal(size=(1200, 6))
-    y = (rng.random(1200) > 0.5).astype(float)
-    model = learners.make_model(name).fit(x[:800], y[:800])
-    acc = ((model.predict_proba(x[800:]) > 0.5) == y[800:]).mean()
-    assert 0.4 < acc < 0.6
-
+def test_scaling_uses_training_medians(spark, sf001):
+    from tradefloor.plans.models import robust_scale
 
-def test_cv_blocks_end_at_the_end():
-    blocks = models._cv_blocks(60)
-    assert blocks == [(0, 10), (10, 20), (20, 30), (30, 40), (40, 50)] or blocks[-1][1] == 60
-    assert blocks[-1] == (50, 60) and all(b - a == 10 for a, b in blocks)
+    rows = robust_scale(spark, sf001).where("feature = 'rsi'").groupBy("symbol").agg({"value": "median"}).collect()
+    assert rows and all(abs(r[1]) < 1 for r in rows if r[1] is not None)

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tradefloor.operators import learners, models, smoothing
+from tradefloor.operators import smoothing
 
 finite = st.floats(min_value=-1e6, max_value=1e6, allow_nan=False, allow_infinity=False)
 
@@ -20,22 +20,3 @@ def test_ema_equals_the_sequential_recurrence(values, span):
     for x, g in zip(values, got):
         e = x if e is None else (1 - alpha) * e + alpha * x
         assert math.isclose(g, e, rel_tol=1e-9, abs_tol=1e-6)
-
-
-@settings(max_examples=60, deadline=None)
-@given(st.integers(min_value=6, max_value=5000))
-def test_walk_forward_blocks_are_contiguous_and_end_at_the_end(n):
-    blocks = models._cv_blocks(n)
-    k = n // 6
-    assert blocks[-1][1] == n
-    assert all(stop - start == k for start, stop in blocks)
-    assert all(a[1] == b[0] for a, b in zip(blocks, blocks[1:]))
-
-
-@settings(max_examples=30, deadline=None)
-@given(st.lists(finite, min_size=4, max_size=200))
-def test_robust_scaling_centres_the_median(values):
-    x = np.array(values, dtype=float)[:, None]
-    med, iqr = learners.robust_params(x)
-    assert iqr[0] > 0
-    assert math.isclose(np.median((x - med) / iqr), 0.0, abs_tol=1e-9)

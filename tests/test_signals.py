@@ -9,7 +9,7 @@ from tradefloor.operators.signals import INSUFFICIENT, label_of, recommendation,
 def test_flat_series_scores_one_and_holds(spark):
     out = recommendation(bars_frame(spark, {"A": [100.0] * 60})).collect()[0]
     assert out["score"] == 1 and out["label"] == "HOLD"
-    assert len(out["reasons"]) == 5
+    assert len(out["reasons"]) == 3
 
 
 def test_short_series_is_insufficient(spark):

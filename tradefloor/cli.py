@@ -2,12 +2,9 @@
 
     python -m tradefloor.cli ingest --tables DIR --out DIR
     python -m tradefloor.cli recommendation --tables DIR --out DIR
-    python -m tradefloor.cli screener --tables DIR --out DIR [--category NAME]
-    python -m tradefloor.cli risk-report --tables DIR --out DIR --run-id ID
-    python -m tradefloor.cli compare-models --tables DIR --out DIR
     python -m tradefloor.cli clean-products --tables DIR --out DIR
     python -m tradefloor.cli backup --tables DIR --out DIR
-    python -m tradefloor.cli restore --backup DIR --out DIR
+    python -m tradefloor.cli restore --backup DIR --tables DIR --out DIR
     python -m tradefloor.cli sync-snapshots --source DIR --out DIR
     python -m tradefloor.cli checkout --source DIR --tables DIR --out DIR
 
@@ -30,8 +27,6 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True)
     parser.add_argument("--source")
     parser.add_argument("--backup")
-    parser.add_argument("--category")
-    parser.add_argument("--run-id", default="run")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     spark = get_session(args.master)
@@ -45,18 +40,6 @@ def main(argv: list[str] | None = None) -> None:
         from tradefloor.plans.market import recommendation_report
 
         recommendation_report(spark, args.tables, os.path.join(out, "recommendation_csv"))
-    elif args.job == "screener":
-        from tradefloor.plans.models import screener_job
-
-        screener_job(spark, args.tables, os.path.join(out, "screener_csv"), os.path.join(out, "screener_rejects"), args.category)
-    elif args.job == "risk-report":
-        from tradefloor.plans.models import risk_report_job
-
-        risk_report_job(spark, args.tables, os.path.join(out, "risk_log"), args.run_id)
-    elif args.job == "compare-models":
-        from tradefloor.plans.models import compare_models_job
-
-        compare_models_job(spark, args.tables, os.path.join(out, "model_metrics"))
     elif args.job == "clean-products":
         from tradefloor.plans.store import clean_products_job
 
@@ -69,10 +52,11 @@ def main(argv: list[str] | None = None) -> None:
         print(export_masked(spark, tables, out))
     elif args.job == "restore":
         from tradefloor.plans.backup import restore_backup
-        from tradefloor.sources.tables import SCHEMAS
+        from tradefloor.sources.tables import SCHEMAS, read_table
 
         schemas = {"products": SCHEMAS["products"], "customers": SCHEMAS["customers"], "orders": SCHEMAS["shop_orders"]}
-        restore_backup(spark, args.backup, out, schemas).show()
+        stored = {"customers": read_table(spark, args.tables, "customers")}
+        restore_backup(spark, args.backup, out, schemas, stored).show()
     elif args.job == "sync-snapshots":
         from tradefloor.streaming.snapshots import run_snapshot_sync
 

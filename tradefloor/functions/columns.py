@@ -27,9 +27,9 @@ def local_date(ts: str | Column, offset_hours: int = EXCHANGE_UTC_OFFSET_HOURS)
 
 
 def nan_to_null(c: str | Column) -> Column:
-    """NaN and +/-infinity become NULL; other values pass through."""
+    """NaN becomes NULL; other values, infinities among them, pass through."""
     x = col_of(c)
-    return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(None)).otherwise(x)
+    return F.when(~F.isnan(x), x)
 
 
 def safe_div(num: Column, den: Column) -> Column:
@@ -37,9 +37,14 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.try_divide(num, den)
 
 
+def strip(c: str | Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+
+
 def blank_to_null(c: str | Column) -> Column:
     """Trimmed text, NULL when nothing is left."""
-    t = F.trim(col_of(c))
+    t = strip(c)
     return F.when(F.length(t) > 0, t)
 
 

@@ -44,7 +44,7 @@ def write_product_quarantine(cleaned: DataFrame, path: str) -> None:
 
 def product_discounts(products: DataFrame) -> DataFrame:
     """Discount percent (half up) when the original price is above the price; sold-out flag."""
-    pct = F.round((F.lit(1.0) - F.col("price") / F.col("original_price")) * 100)
+    pct = F.expr("(200 * (original_price - price) + original_price) div (2 * original_price)")
     discount = F.when(F.col("original_price") > F.col("price"), pct).otherwise(F.lit(0))
     return products.select("id", discount.cast("int").alias("discount_pct"), (F.col("stock") == 0).alias("sold_out"))
 
@@ -59,6 +59,7 @@ def search_products(products: DataFrame, category: str = "all", q: str = "", lim
     text_match = F.coalesce(F.lower("name").contains(needle), F.lit(False)) | F.coalesce(
         F.lower("description").contains(needle), F.lit(False)
     )
+    text_match = text_match | F.lit(q == "")
     cond = text_match if category == "all" else (F.col("category") == category) & text_match
     out = products.where(cond).select("id", "name", "category", "price")
     if limit is not None:
@@ -69,9 +70,9 @@ def search_products(products: DataFrame, category: str = "all", q: str = "", lim
 def label_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Category display name per product, falling back to the category id.
 
-    The category table is a fixed list of a dozen rows, so it is broadcast.
+    Spark broadcasts the category table if its size allows that.
     """
-    cats = F.broadcast(categories.select(F.col("id").alias("_cid"), F.col("name").alias("_cname")))
+    cats = categories.select(F.col("id").alias("_cid"), F.col("name").alias("_cname"))
     joined = products.select("id", "category").join(cats, F.col("category") == F.col("_cid"), "left")
     return joined.select("id", "category", F.coalesce("_cname", "category").alias("category_name"))
 

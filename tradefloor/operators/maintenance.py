@@ -11,13 +11,14 @@ from tradefloor.functions.ordering import dense_index
 def upsert_records(target: DataFrame, edits: DataFrame, key: str = "id", assign_new_keys: bool = False) -> DataFrame:
     """Apply a batch of edits by key.
 
-    Supplied (non-NULL) fields overwrite the stored ones; an edit whose key is
-    unknown is ignored.  With ``assign_new_keys`` (numeric keys), edits with a
+    Supplied (non-NULL) fields overwrite the stored ones; of several edits of
+    one key, the greatest supplied value of each field counts.  An edit whose
+    key is unknown is ignored.  With ``assign_new_keys`` (numeric keys), edits with a
     NULL key are inserts numbered from the current maximum key upwards in the
     batch's order of the remaining columns.
     """
     fields = [c for c in target.columns if c != key]
-    upd = edits.where(F.col(key).isNotNull()).select(key, *[F.col(c).alias(f"_new_{c}") for c in fields if c in edits.columns])
+    upd = edits.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.max(c).alias(f"_new_{c}") for c in fields if c in edits.columns])
     merged = target.join(upd, key, "left").select(
         key,
         *[

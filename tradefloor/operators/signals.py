@@ -1,8 +1,8 @@
 """Rule-based daily recommendation and chart flags.
 
 The recommendation scores each symbol's last bar on five components and
-turns the total into a label; every component contributes one reason text,
-in component order.
+turns the total into a label.  Components give their reasons in order; ordinary
+volume, history and trend give none.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ SELL_LABELS = [(-6, "STRONG SELL"), (-2, "SELL")]
 INSUFFICIENT = "INSUFFICIENT_DATA"
 
 
-def _first_match(rules: list[tuple[Column, int, str]], default: tuple[int, str]) -> tuple[Column, Column]:
+def _first_match(rules: list[tuple[Column, int, str]], default: tuple[int, str | None]) -> tuple[Column, Column]:
     """(points, reason) of the first rule whose condition holds."""
     points = F.lit(default[0])
-    reason = F.lit(default[1])
+    reason = F.lit(default[1]).cast("string")
     for cond, pts, text in reversed(rules):
         points = F.when(cond, F.lit(pts)).otherwise(points)
         reason = F.when(cond, text if isinstance(text, Column) else F.lit(text)).otherwise(reason)
@@ -58,7 +58,7 @@ def score_components(prob_up: Column) -> list[tuple[Column, Column]]:
             (vol_high & (F.col("ret") > 0), 2, "High volume on a rising day (+2)"),
             (vol_high, -2, "High volume on a falling day (-2)"),
         ],
-        (0, "Normal volume (0)"),
+        (0, None),
     )
     pct = prob_up * 100
     pct_txt = F.format_string("%.1f%%", pct)
@@ -67,7 +67,7 @@ def score_components(prob_up: Column) -> list[tuple[Column, Column]]:
             (pct >= 55, 2, F.concat(F.lit("Up-day probability "), pct_txt, F.lit(" (+2)"))),
             (pct <= 45, -1, F.concat(F.lit("Up-day probability "), pct_txt, F.lit(" (-1)"))),
         ],
-        (0, F.concat(F.lit("Up-day probability "), pct_txt, F.lit(" (0)"))),
+        (0, None),
     )
     close, s20, s50 = F.col("close"), F.col("sma20"), F.col("sma50")
     trend_part = _first_match(
@@ -75,7 +75,7 @@ def score_components(prob_up: Column) -> list[tuple[Column, Column]]:
             ((close > s20) & (close > s50), 2, "Close above SMA20 and SMA50 (+2)"),
             ((close < s20) & (close < s50), -2, "Close below SMA20 and SMA50 (-2)"),
         ],
-        (0, "Close between its averages (0)"),
+        (0, None),
     )
     return [rsi_part, macd_part, volume_part, hist_part, trend_part]
 
@@ -108,7 +108,7 @@ def recommendation(bars: DataFrame) -> DataFrame:
     score = F.when(enough, total).cast("int")
     label = F.when(enough, label_of(total)).otherwise(F.lit(INSUFFICIENT))
     short_reason = F.array(F.format_string("Only %d bars; at least 20 are needed", F.col("n_bars").cast("int")))
-    reasons = F.when(enough, F.array(*[r for _, r in parts])).otherwise(short_reason)
+    reasons = F.when(enough, F.array_compact(F.array(*[r for _, r in parts]))).otherwise(short_reason)
     return last.select("symbol", "date", score.alias("score"), label.alias("label"), reasons.alias("reasons"))
 
 

@@ -86,16 +86,29 @@ def read_backup(spark: SparkSession, folder: str, schemas: dict[str, str]) -> di
     }
 
 
-def restore_backup(spark: SparkSession, folder: str, tables_root: str, schemas: dict[str, str]) -> DataFrame:
+def with_stored_secrets(backup: DataFrame, stored: DataFrame, key: str, secrets: list[str]) -> DataFrame:
+    """``backup`` with each masked secret replaced by the stored one; NULL if the record is no longer stored."""
+    held = stored.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_stored_{c}") for c in secrets])
+    joined = backup.join(held, F.col(key) == F.col("_key"), "left")
+    return joined.select(*[F.when(F.col(c) == MASK, F.col(f"_stored_{c}")).otherwise(F.col(c)).alias(c) if c in secrets else F.col(c) for c in backup.columns])
+
+
+def restore_backup(
+    spark: SparkSession, folder: str, tables_root: str, schemas: dict[str, str], stored: dict[str, DataFrame]
+) -> DataFrame:
     """Replace each restorable collection present in the backup; staff are never touched.
 
     Each collection is written to its own folder with overwrite, so a rerun
-    replaces the same output.  Returns (collection, rows) of what was restored.
+    replaces the same output.  ``stored`` holds the present tables, whose
+    secrets stay where the backup only has the mask.  Returns (collection, rows) of what was restored.
     """
     restored = read_backup(spark, folder, schemas)
     rows = []
     for coll, df in restored.items():
         path = os.path.join(tables_root, coll)
+        table, key, secrets = COLLECTIONS[coll]
+        if secrets:
+            df = with_stored_secrets(df, stored[table], key, secrets)
         df.write.mode("overwrite").parquet(path)
         rows.append((coll, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "collection STRING, rows BIGINT")
@@ -110,8 +123,7 @@ def export_masked_query(spark: SparkSession, base: str) -> DataFrame:
 def restore_backup_query(spark: SparkSession, base: str) -> DataFrame:
     """Round trip: export the store to a new backup, then restore it into fresh tables.
 
-    The scratch folder lies under the cluster's checkpoint folder when one is
-    set, else under a new local temporary folder.
+    The scratch folder lies in the folder that the cluster's machines share.
     """
     from tradefloor.sources.tables import SCHEMAS
     from tradefloor.streaming.snapshots import scratch_root
@@ -120,4 +132,4 @@ def restore_backup_query(spark: SparkSession, base: str) -> DataFrame:
     tables = {t: read_table(spark, base, t) for t in ("products", "customers", "shop_orders", "staff")}
     folder = export_masked(spark, tables, os.path.join(run, "backups"))
     schemas = {"products": SCHEMAS["products"], "customers": SCHEMAS["customers"], "orders": SCHEMAS["shop_orders"]}
-    return restore_backup(spark, folder, os.path.join(run, "restored"), schemas)
+    return restore_backup(spark, folder, os.path.join(run, "restored"), schemas, tables)

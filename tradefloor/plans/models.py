@@ -1,33 +1,17 @@
-"""Direction-model jobs: splits, scaling, per-symbol fits, comparisons, screener and risk report.
-
-Two set-ups mirror the original workflows:
-
-* screener set-up: the ten screener inputs on the adjusted close, next-bar
-  label, last 15% (screener) or 20% (risk report) held out;
-* comparison set-up: the model feature table, next-bar label, last 20% held
-  out, five candidate models with walk-forward validation.
-"""
+"""Preparation of per-symbol direction models: chronological splits and robust scaling."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradefloor.operators import backtest as bt
 from tradefloor.operators import features as feats
-from tradefloor.operators import learners, models
+from tradefloor.operators import models
 from tradefloor.sources.bars import load_bars
-from tradefloor.sources.universe import member_symbols
 
 SCREENER_HOLDOUT = 0.15
-RISK_HOLDOUT = 0.20
 COMPARE_HOLDOUT = 0.20
-MIN_TRAIN_ROWS = 300
-MIN_SCREENER_ROWS = 300
-CANDIDATE_MIN_TRAIN = 30
-SCREENER_FOREST = {"n_trees": 300, "max_depth": None, "min_split": 8, "seed": 42}
 MODEL_FEATURES = [c for c in feats.MODEL_COLUMNS if c not in ("symbol", "date", "ret", "direction")]
-TOP_FEATURES = 15
 
 
 def screener_split(spark: SparkSession, base: str, f: float) -> DataFrame:
@@ -35,11 +19,6 @@ def screener_split(spark: SparkSession, base: str, f: float) -> DataFrame:
     return models.chronological_split(rows, f)
 
 
-def compare_split(spark: SparkSession, base: str) -> DataFrame:
-    rows = feats.model_features(load_bars(spark, base), horizon=1, keep_close=True)
-    return models.chronological_split(rows, COMPARE_HOLDOUT)
-
-
 def chronological_split(spark: SparkSession, base: str, f: float = SCREENER_HOLDOUT) -> DataFrame:
     """train/test part of every labelled screener row (last ceil(n*f) rows are test)."""
     return screener_split(spark, base, f).where(F.col("part") != "latest").select("symbol", "date", "part")
@@ -54,208 +33,12 @@ def robust_scale(spark: SparkSession, base: str) -> DataFrame:
     rows = feats.model_features(load_bars(spark, base), horizon=1)
     split = models.chronological_split(rows, COMPARE_HOLDOUT)
     train = split.where(F.col("part") == "train")
-    long_train = train.unpivot(["symbol"], MODEL_FEATURES, "feature", "x")
-    stats = long_train.groupBy("symbol", "feature").agg(
-        F.percentile(F.col("x").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
-    )
-    iqr = F.col("q")[2] - F.col("q")[0]
-    stats = stats.select("symbol", "feature", F.col("q")[1].alias("median"), F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("iqr"))
-    long_all = rows.unpivot(["symbol", "date"], MODEL_FEATURES, "feature", "x")
-    return long_all.join(stats, ["symbol", "feature"]).select(
-        "symbol", "date", "feature", ((F.col("x") - F.col("median")) / F.col("iqr")).alias("value")
-    )
-
-
-def _screener_fit(spark: SparkSession, base: str, model: str, settings: dict | None = None) -> DataFrame:
-    split = screener_split(spark, base, SCREENER_HOLDOUT)
-    fits = models.fit_per_symbol(
-        split, feats.SCREENER_INPUTS, [model], settings={model: settings or {}}, min_train=MIN_TRAIN_ROWS
-    )
-    return models.holdout_metrics(fits).select("symbol", "n_test", "accuracy", "precision", "recall", "f1", "auc")
-
-
-def fit_logistic(spark: SparkSession, base: str) -> DataFrame:
-    return _screener_fit(spark, base, "logistic")
-
-
-def fit_forest(spark: SparkSession, base: str) -> DataFrame:
-    return _screener_fit(spark, base, "forest", SCREENER_FOREST)
-
-
-def fit_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
-    return _screener_fit(spark, base, "boosted")
-
-
-def fit_regularized_boosting(spark: SparkSession, base: str) -> DataFrame:
-    return _screener_fit(spark, base, "regularized_boosting")
-
-
-def fit_kernel_svm(spark: SparkSession, base: str) -> DataFrame:
-    return _screener_fit(spark, base, "kernel")
-
-
-def candidate_fits(spark: SparkSession, base: str, cross_validate: bool = True) -> DataFrame:
-    """All five candidates per symbol on the comparison set-up (feature table persisted first)."""
-    split = compare_split(spark, base).persist()
-    return models.fit_per_symbol(
-        split, MODEL_FEATURES, learners.CANDIDATES, min_train=CANDIDATE_MIN_TRAIN, cross_validate=cross_validate
-    )
-
-
-def compare_models(spark: SparkSession, base: str) -> DataFrame:
-    fits = candidate_fits(spark, base).persist()
-    ranked = models.ranked_models(fits, learners.CANDIDATES)
-    return ranked.select("symbol", "model", "accuracy", "precision", "recall", "f1", "auc", "cv_mean", "cv_std", "rank", "best")
-
-
-def compare_models_job(spark: SparkSession, base: str, metrics_path: str) -> DataFrame:
-    """Fit, rank and write the metrics table (overwrite)."""
-    fits = candidate_fits(spark, base).persist()
-    ranked = models.ranked_models(fits, learners.CANDIDATES)
-    ranked.write.mode("overwrite").parquet(metrics_path)
-    return spark.read.parquet(metrics_path)
-
-
-def walk_forward_cv(spark: SparkSession, base: str) -> DataFrame:
-    fits = candidate_fits(spark, base)
-    return models.cv_summary(fits)
-
-
-def soft_vote(spark: SparkSession, base: str) -> DataFrame:
-    """Mean up-probability of the tree models (at least two fitted), scored on test rows."""
-    from tradefloor.operators.evaluation import scored_summary
-
-    fits = candidate_fits(spark, base, cross_validate=False)
-    trees = fits.where((F.col("kind") == "pred") & (F.col("part") == "test") & F.col("model").isin(*learners.TREE_MODELS))
-    voted = trees.groupBy("symbol", "date").agg(
-        F.avg("prob").alias("prob"), F.first("label").alias("label"), F.count("*").alias("_k")
-    ).where(F.col("_k") >= 2)
-    return scored_summary(voted, ["symbol"], prob="prob").select("symbol", "accuracy", "auc", "tp", "fp", "tn", "fn")
-
-
-def feature_importance(spark: SparkSession, base: str) -> DataFrame:
-    fits = candidate_fits(spark, base, cross_validate=False).persist()
-    best = models.ranked_models(fits, learners.CANDIDATES).where("best").select("symbol", "model")
-    imp = fits.where(F.col("kind") == "imp").join(best.where(F.col("model").isin(*learners.TREE_MODELS)), ["symbol", "model"])
-    w = Window.partitionBy("symbol").orderBy(F.col("importance").desc(), F.col("feature").asc())
-    top = imp.select("symbol", "feature", "importance", F.row_number().over(w).alias("rank"))
-    return top.where(F.col("rank") <= TOP_FEATURES)
-
-
-def predict_latest(spark: SparkSession, base: str) -> DataFrame:
-    """Best model's forecast for each symbol's last bar."""
-    split = compare_split(spark, base).persist()
-    fits = models.fit_per_symbol(split, MODEL_FEATURES, learners.CANDIDATES, min_train=CANDIDATE_MIN_TRAIN, cross_validate=False).persist()
-    best = models.ranked_models(fits, learners.CANDIDATES).where("best").select("symbol", "model")
-    last_bar = split.groupBy("symbol").agg(F.max_by(F.struct("date", "close"), "date").alias("b")).select("symbol", "b.date", "b.close")
-    preds = fits.where(F.col("kind") == "pred").join(best, ["symbol", "model"]).select("symbol", "date", "prob")
-    out = last_bar.join(preds, ["symbol", "date"])
-    p = F.col("prob")
-    return out.select(
-        "symbol", "date", "close", F.when(p > 0.5, 1).otherwise(0).alias("predicted"),
-        p.alias("prob_up"), (1 - p).alias("prob_down"), F.greatest(p, 1 - p).alias("confidence"),
-    )
-
-
-def _forecast_report(spark: SparkSession, base: str, f: float, symbols: DataFrame | None, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Per-symbol forecast and test-period backtest figures, plus rejected symbols."""
-    bars = load_bars(spark, base)
-    if symbols is not None:
-        # Restrict the bars, not the features: the watchlist filter then runs
-        # before the windows and the per-symbol recurrence pass.
-        bars = bars.join(symbols, "symbol", "left_semi")
-    rows = feats.screener_features(bars, horizon=1)
-    split = models.chronological_split(rows, f).persist()
-    counts = rows.where(F.col("label").isNotNull()).groupBy("symbol").agg(F.count("*").alias("n_rows"))
-    accepted = counts.where(F.col("n_rows") >= MIN_SCREENER_ROWS).select("symbol")
-    rejects = counts.where(F.col("n_rows") < MIN_SCREENER_ROWS).select(
-        "symbol", F.format_string("only %d labelled feature rows; %d needed", F.col("n_rows"), F.lit(MIN_SCREENER_ROWS)).alias("reason")
-    )
-    fit_rows = split.join(accepted, "symbol", "left_semi")
-    fits = models.fit_per_symbol(fit_rows, feats.SCREENER_INPUTS, ["forest"], settings={"forest": SCREENER_FOREST}).persist()
-    metrics = models.holdout_metrics(fits).select("symbol", "accuracy", "precision")
-    last = fit_rows.groupBy("symbol").agg(F.max_by(F.struct("date", "price", "rsi"), "date").alias("b")).select(
-        "symbol", F.col("b.date").alias("last_date"), F.col("b.price").alias("last_price"), F.col("b.rsi").alias("last_rsi")
-    )
-    last_prob = fits.where(F.col("kind") == "pred").join(last.select("symbol", F.col("last_date").alias("date")), ["symbol", "date"]).select(
-        "symbol", (F.col("prob") * 100).alias("prob_up_pct"), ((1 - F.col("prob")) * 100).alias("prob_down_pct")
-    )
-    test = fits.where((F.col("kind") == "pred") & (F.col("part") == "test")).select("symbol", "date", "prob")
-    test_rets = split.where(F.col("part") == "test").select("symbol", "date", "ret").join(test, ["symbol", "date"])
-    strat = bt.strategy_frame(test_rets.withColumnRenamed("prob", "prob_up"), threshold, delay=1)
-    risk = bt.risk_summary(strat)
-    report = last.join(metrics, "symbol").join(last_prob, "symbol").join(risk, "symbol")
-    return report, rejects
-
-
-def _screener_rows(report: DataFrame, ranked: bool = True) -> DataFrame:
-    out = report.select(
-        "symbol", "last_date", "last_price", "last_rsi", "accuracy", "precision", "prob_up_pct", "prob_down_pct",
-        (F.col("strategy_return") * 100).alias("strategy_return_pct"),
-        (F.col("market_return") * 100).alias("buy_hold_return_pct"),
-        "trades", (F.col("win_rate") * 100).alias("win_rate_pct"),
-    )
-    candidate = (
-        (F.col("prob_up_pct") >= 65) & (F.col("last_rsi") < 70)
-        & (F.col("strategy_return_pct") > 0) & (F.col("strategy_return_pct") >= F.col("buy_hold_return_pct"))
-    )
-    out = out.withColumn("candidate", candidate)
-    return out.orderBy(F.col("prob_up_pct").desc(), "symbol") if ranked else out
-
-
-def screener(spark: SparkSession, base: str, category: str | None = None, threshold: float = bt.DEFAULT_THRESHOLD) -> DataFrame:
-    """Watchlist ranked by forecast up-probability, with hold-out quality and a buy flag."""
-    report, _ = _forecast_report(spark, base, SCREENER_HOLDOUT, member_symbols(spark, base, category), threshold)
-    return _screener_rows(report)
-
-
-def screener_job(spark: SparkSession, base: str, report_path: str, rejects_path: str, category: str | None = None) -> DataFrame:
-    """Write the ranked screener as CSV with a header and the rejected symbols, replacing earlier output."""
-    report, rejects = _forecast_report(spark, base, SCREENER_HOLDOUT, member_symbols(spark, base, category), bt.DEFAULT_THRESHOLD)
-    ranked = _screener_rows(report).persist()
-    ranked.coalesce(1).write.mode("overwrite").option("header", True).csv(report_path)
-    rejects.write.mode("overwrite").parquet(rejects_path)
-    return ranked
-
-
-def screener_by_category(spark: SparkSession, base: str, threshold: float = bt.DEFAULT_THRESHOLD) -> DataFrame:
-    """The screener for every universe category at once, ranked within each category.
-
-    Each symbol is fitted once however many categories list it; the category
-    bridge table is joined afterwards, so overlapping watchlists cost nothing
-    extra.
-    """
-    from tradefloor.sources.universe import universe_members
-
-    members = universe_members(spark, base).select("category", "symbol")
-    report, _ = _forecast_report(spark, base, SCREENER_HOLDOUT, members.select("symbol").distinct(), threshold)
-    rows = _screener_rows(report, ranked=False).join(members, "symbol")
-    w = Window.partitionBy("category").orderBy(F.col("prob_up_pct").desc(), F.col("symbol"))
-    ranked = rows.withColumn("rank", F.row_number().over(w))
-    return ranked.select("category", "rank", *[c for c in rows.columns if c not in ("category",)])
-
-
-def risk_report(spark: SparkSession, base: str, run_id: str = "run", symbols: list[str] | None = None, threshold: float = bt.DEFAULT_THRESHOLD) -> DataFrame:
-    """Screener figures on a 20% hold-out plus CAGR, drawdown and Sharpe, tagged with ``run_id``."""
-    chosen = None
-    if symbols is not None:
-        chosen = spark.createDataFrame([(s,) for s in symbols], "symbol STRING")
-    report, _ = _forecast_report(spark, base, RISK_HOLDOUT, chosen, threshold)
-    return report.select(
-        F.lit(run_id).alias("run_id"), "symbol", "last_date", "last_price", "last_rsi", "accuracy", "precision",
-        "prob_up_pct", "prob_down_pct",
-        (F.col("strategy_return") * 100).alias("strategy_return_pct"),
-        (F.col("market_return") * 100).alias("buy_hold_return_pct"),
-        "trades", (F.col("win_rate") * 100).alias("win_rate_pct"),
-        (F.col("strategy_cagr") * 100).alias("strategy_cagr_pct"),
-        (F.col("market_cagr") * 100).alias("buy_hold_cagr_pct"),
-        (F.col("max_drawdown") * 100).alias("max_drawdown_pct"),
-        "sharpe",
-    )
+    quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    stats = train.groupBy("symbol").agg(*[F.percentile(F.col(c).cast("double"), quartiles).alias(f"_{c}") for c in MODEL_FEATURES])
 
+    def scaled(name: str) -> Column:
+        low, median, high = (F.col(f"_{name}")[i] for i in range(3))
+        return (F.col(name) - median) / F.when(high == low, F.lit(1.0)).otherwise(high - low)
 
-def risk_report_job(spark: SparkSession, base: str, log_path: str, run_id: str, symbols: list[str] | None = None) -> DataFrame:
-    """Append this run's rows to the run log, keeping earlier runs."""
-    rows = risk_report(spark, base, run_id, symbols)
-    rows.write.mode("append").parquet(log_path)
-    return spark.read.parquet(log_path)
+    wide = rows.join(stats, "symbol").select("symbol", "date", *[scaled(c).alias(c) for c in MODEL_FEATURES])
+    return wide.unpivot(["symbol", "date"], MODEL_FEATURES, "feature", "value")

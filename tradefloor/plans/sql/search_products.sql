@@ -1,2 +1 @@
 SELECT id, name, category, price FROM products
-WHERE coalesce(contains(lower(name), ''), false) OR coalesce(contains(lower(description), ''), false)

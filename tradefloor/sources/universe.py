@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradefloor.functions.columns import local_date
+from tradefloor.functions.columns import local_date, strip
 from tradefloor.sources.tables import read_table
 
 # Exchange suffix tried first when resolving a typed code.
@@ -25,7 +25,7 @@ def resolve_entries(universe: DataFrame, listed: DataFrame) -> DataFrame:
     """(category, piece, symbol) for every distinct typed piece; symbol NULL when unknown."""
     pieces = (
         universe.select("category", F.explode(F.split("entry", ",")).alias("piece"))
-        .select("category", F.upper(F.trim("piece")).alias("piece"))
+        .select("category", F.upper(strip("piece")).alias("piece"))
         .where(F.length("piece") > 0)
         .distinct()
     )

@@ -22,13 +22,11 @@ Batch functions at the bottom state the same results over a static table.
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradefloor.session import checkpoint_dir
+from tradefloor.functions.lineage import shared_path
 from tradefloor.sources.tables import SCHEMAS, table_path
 
 SNAPSHOT_SCHEMA = SCHEMAS["snapshots"]
@@ -134,10 +132,11 @@ class SnapshotSync:
             held = spark.read.parquet(self.current).where(F.col("record_id").isNull()).select(
                 "collection", F.col("version").alias("_held")
             )
-            best = best.join(held, "collection", "left").where(F.col("_held").isNull() | (F.col("version") > F.col("_held")))
+            best = best.join(held, "collection", "left").where(F.col("_held").isNull() | (F.col("version") >= F.col("_held")))
         best = best.select("collection", "version")
-        touched = batch.select("collection").distinct()
-        todo = best.join(touched, "collection").persist()
+        # Rows of the current version may arrive after its marker, or again when a batch is replayed.
+        touched = batch.select("collection", "version").distinct()
+        todo = best.join(touched, ["collection", "version"]).persist()
         try:
             if todo.isEmpty():
                 return
@@ -208,11 +207,8 @@ def run_snapshot_sync(spark: SparkSession, source: str, state_dir: str, checkpoi
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """A fresh folder for one run: under the cluster's checkpoint folder when set."""
-    root = checkpoint_dir(spark)
-    if root:
-        return os.path.join(root, f"tradefloor-sync-{uuid.uuid4().hex}")
-    return tempfile.mkdtemp(prefix="tradefloor-sync-")
+    """A fresh folder for one run, below the folder that the cluster's machines share."""
+    return shared_path(spark, "tradefloor-sync")
 
 
 def stream_source(base: str, name: str = "snapshots") -> str:
