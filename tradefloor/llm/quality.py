@@ -128,7 +128,7 @@ def certified_cutoffs(counts: DataFrame, labels: DataFrame, share: float = FALSE
         for quality in (0, 1)
     ]
     strata = held.groupBy("lang").agg(F.count_if(F.col("_quality") == 1).alias("good"), F.count_if(F.col("_quality") == 0).alias("poor"), *over)
-    strata = strata.crossJoin(F.broadcast(strata.agg(F.count("*").alias("strata"))))  # one row with one number
+    strata = strata.withColumn("strata", strata.select(F.count("*")).scalar())
     each_share, cuts_of = share / len(rules), {name: cuts for name, (_, cuts) in rules.items()}
 
     def certify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
