@@ -6,9 +6,12 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from tradefloor.sources.tables import read_table
+from tradefloor.operators import carts
+from tradefloor.sources.tables import SCHEMAS, read_table
 from tradefloor.streaming import snapshots as snap
+from tradefloor.streaming.checkout import CheckoutBatch, run_checkout_stream
 
 SCHEMA = "collection STRING, version BIGINT, record_id STRING, payload STRING, arrived_at TIMESTAMP"
 
@@ -65,9 +68,6 @@ def test_equal_pushes_are_not_changes(spark):
 
 
 def test_checkout_stream_matches_batch_and_reruns_add_nothing(spark, sf001):
-    from tradefloor.operators import carts
-    from tradefloor.streaming.checkout import run_checkout_stream
-
     products = read_table(spark, sf001, "products")
     events = read_table(spark, sf001, "cart_events")
     run = tempfile.mkdtemp(prefix="tradefloor-test-")
@@ -84,3 +84,27 @@ def test_checkout_stream_matches_batch_and_reruns_add_nothing(spark, sf001):
     assert spark.read.parquet(os.path.join(state, "orders")).count() == n_orders
     stock = handler.read_stock(spark)
     assert stock.count() == products.count()
+
+
+@pytest.mark.parametrize("written", ["orders", "rejected"])
+def test_checkout_stopped_between_writes_ends_like_an_unbroken_run(spark, monkeypatch, written):
+    # Carts, the recipient and the product are made up for the test.
+    t = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    recipient = ("Made up", "0812000000", "Jl. Test 1", None)
+    batch = spark.createDataFrame([
+        (1, 1, t, 7, "add", 1, None), (1, 2, t, 7, "add", 1, None), (1, 3, t, None, "checkout", 0, recipient), (2, 1, t, None, "checkout", 0, recipient),
+    ], SCHEMAS["cart_events"])
+    products = spark.createDataFrame([(7, "Rice", 100, "kg", 5)], "id BIGINT, name STRING, price BIGINT, unit STRING, stock BIGINT")
+    handler = CheckoutBatch(products, tempfile.mkdtemp(prefix="tradefloor-test-"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(carts, "invalid_carts" if written == "orders" else "remaining_stock", stop)
+        with pytest.raises(RuntimeError):
+            handler(batch, 0)
+    handler(batch, 0)
+    assert [tuple(r) for r in handler.read_stock(spark).collect()] == [(7, 2, 3)]
+    assert [(r.cart_id, r.total) for r in handler.read_orders(spark).collect()] == [(1, 200)]
+    assert [(r.cart_id, r.reasons) for r in handler.read_rejected(spark).collect()] == [(2, ["empty"])]

@@ -50,20 +50,20 @@ class CheckoutBatch:
         batch.write.mode("overwrite").parquet(os.path.join(self.events, f"batch_id={batch_id}"))
         mine = spark.read.parquet(os.path.join(self.events, f"batch_id={batch_id}"))
         arrived = mine.where(F.col("action") == "checkout").select("cart_id").distinct()
-        todo = arrived.join(self._decided(spark), "cart_id", "left_anti").persist()
+        if arrived.isEmpty():
+            return
+        history = spark.read.parquet(self.events).drop("batch_id")
+        todo = history.join(arrived, "cart_id", "left_semi").join(self._decided(spark), "cart_id", "left_anti")
+        review = carts.checkout_review(todo, self.products).persist()
         try:
-            if todo.isEmpty():
-                return
-            history = spark.read.parquet(self.events).drop("batch_id").join(todo, "cart_id", "left_semi")
-            review = carts.checkout_review(history, self.products).persist()
-            carts.build_orders(review).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.orders)
-            carts.invalid_carts(review).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.rejected)
-            orders = spark.read.parquet(self.orders).dropDuplicates(["cart_id"])
-            stock_path = os.path.join(self.stock, f"after_batch={batch_id}")
-            carts.remaining_stock(orders, self.products).write.mode("overwrite").parquet(stock_path)
-            review.unpersist()
+            if not review.isEmpty():
+                carts.build_orders(review).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.orders)
+                carts.invalid_carts(review).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.rejected)
         finally:
-            todo.unpersist()
+            review.unpersist()
+        # Also on a replay that finds every cart decided: the run may have stopped before it wrote the stock.
+        stock_path = os.path.join(self.stock, f"after_batch={batch_id}")
+        carts.remaining_stock(self.read_orders(spark), self.products).write.mode("overwrite").parquet(stock_path)
 
     def read_orders(self, spark: SparkSession) -> DataFrame:
         """Orders so far; a batch replayed after a failure may have appended twice, so keep one per cart."""
