@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tradefloor.functions.columns import nan_to_null
 from tradefloor.functions.ordering import dense_index
 from tradefloor.operators.catalog import product_discounts, search_products
-from tradefloor.operators.maintenance import upsert_records
+from tradefloor.operators.maintenance import delete_records, upsert_records
 from tradefloor.sources.universe import resolve_entries
 from tradefloor.streaming.snapshots import SnapshotSync
 
@@ -52,3 +52,21 @@ def test_snapshot_rows_after_their_marker_are_kept(spark, tmp_path):
     sync(batch(("p1", "{}"), (None, '{"count": 2}')), 0)
     sync(batch(("p2", "{}")), 1)
     assert {r.record_id for r in sync.read_current(spark).collect()} >= {"p1", "p2"}
+
+
+def test_deletes_reach_carts_keep_owners_and_leave_other_orders(spark):
+    # All records are made up for the test.
+    def table(schema, *rows):
+        return spark.createDataFrame(list(rows), schema)
+
+    after = delete_records(
+        products=table("id BIGINT", (1,), (2,)),
+        cart_events=table("cart_id BIGINT, product_id BIGINT", (1, 1), (1, 2), (1, None)),
+        customers=table("id STRING", ("C1",), ("C2",)),
+        staff=table("id STRING, role STRING", ("S1", "owner"), ("S2", "staff")),
+        orders=table("id STRING, customer_id STRING", ("O1", "C1"), ("O2", "C1"), (None, "C2")),
+        product_ids=table("id BIGINT", (1,), (1,), (9,)), customer_ids=table("id STRING", ("C1",)),
+        staff_ids=table("id STRING", ("S1",), ("S2",)), order_ids=table("id STRING", ("O1",)),
+    )
+    kept = {name: {row[-1] if name == "cart_events" else row[0] for row in rows.collect()} for name, rows in after.items()}
+    assert kept == {"products": {2}, "cart_events": {2, None}, "customers": {"C2"}, "staff": {"S1"}, "shop_orders": {"O2", None}}

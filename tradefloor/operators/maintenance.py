@@ -46,11 +46,13 @@ def delete_records(
     cart_events: DataFrame,
     customers: DataFrame,
     staff: DataFrame,
+    orders: DataFrame,
     product_ids: DataFrame,
     customer_ids: DataFrame,
     staff_ids: DataFrame,
+    order_ids: DataFrame,
 ) -> dict[str, DataFrame]:
-    """Delete products (cascading to cart events), customers (orders stay) and staff.
+    """Delete products (cascading to cart events), customers (their orders stay), staff and orders.
 
     Owner accounts are protected: an owner id in ``staff_ids`` is kept.
     """
@@ -61,6 +63,7 @@ def delete_records(
         "cart_events": delete_by_key(cart_events, product_ids, "product_id", "id"),
         "customers": delete_by_key(customers, customer_ids, "id"),
         "staff": delete_by_key(staff, removable_staff, "id"),
+        "shop_orders": delete_by_key(orders, order_ids, "id"),
     }
 
 
