@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from tradefloor.llm.repeats import CHUNK, _digest, map_repeats, without_repeats
 
 SCHEMA = "n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, kept_sha256 STRING"
@@ -62,3 +64,16 @@ def test_trimmed_texts_keep_whole_characters(spark):
     texts = {r.doc_id: (r.text, r.n_chars, r.source) for r in out.collect()}
     assert texts[3] == (None, None, None) and texts[2] == ("xèèè tail", 9, "t")
     assert texts[1][0] == "é" * len(texts[1][0]) and texts[1][1] == len(texts[1][0])
+
+
+def test_rows_that_repeat_an_id_keep_one_copy_of_every_text(documents):
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    a, b, c, shared = text(400), text(300), text(250), text(150)
+    rows = [(1, a), (1, a), (2, b + shared), (2, shared + c), (2, shared + c), (3, a + b), (4, "z" * 300), (4, "z" * 300), (None, a), (None, a)]
+    for parts in (1, 7):
+        out = sorted(((r.doc_id or 0, r.text) for r in without_repeats(documents(rows).repartition(parts).withColumn("n_chars", F.length("text").cast("bigint"))).collect()))
+        assert len(out) == len(rows)
+        assert out[:4] == [(0, a), (0, a), (1, a), (1, a)]
+        assert {t for i, t in out if i == 2} in ({b + shared, c}, {b, shared + c})
+        assert [t for i, t in out if i > 2] == ["", "z", "z"]

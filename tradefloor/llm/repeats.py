@@ -38,9 +38,10 @@ CHUNK = 1 << 18
 BLOCK_WINDOWS = (8, 1)
 RUNS_AT_ONCE = 100_000
 # A run of windows: hash of what its windows share, hash of all its bytes, and the shared part's distance from the start.
-RUN_COLUMNS = ["digit", "run", "doc_id", "start", "windows", "shared_at"]
-RUN_SCHEMA = "digit BIGINT, run BIGINT, doc_id BIGINT, start BIGINT, windows INT, shared_at INT"
-JUDGED_COLUMNS = ["doc_id", "start", "windows", "shared_at", "repeated"]
+# A document is known by its doc_id and a hash of its text, as rows with different texts may share a doc_id.
+RUN_COLUMNS = ["digit", "run", "doc_id", "text_id", "start", "windows", "shared_at"]
+RUN_SCHEMA = "digit BIGINT, run BIGINT, doc_id BIGINT, text_id BIGINT, start BIGINT, windows INT, shared_at INT"
+JUDGED_COLUMNS = ["doc_id", "text_id", "start", "windows", "shared_at", "repeated"]
 
 _random = np.random.default_rng(20_240_229)
 _BYTE_CODES = _random.integers(0, 2**64, 256, dtype=np.uint64)
@@ -108,17 +109,23 @@ def _run_batches(pieces: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
 
     Of equal runs only the earliest goes on to its digit's group.  The others
     are repeats for certain: they get a negative number of windows and a
-    digit of their own, so a frequent run doesn't fill one task.
+    digit of their own, so a frequent run doesn't fill one task.  A run that
+    is listed twice, because its document is, stays once.
     """
 
     def batch(held: list[tuple]) -> pa.RecordBatch:
-        digit, run, doc, start, windows, shared_at = (np.concatenate(c) for c in zip(*held))
-        order = np.lexsort((start, doc, run, digit))
-        again = order[1:][(digit[order[1:]] == digit[order[:-1]]) & (run[order[1:]] == run[order[:-1]])]
-        digit[again] = _mix(_mix(doc[again].astype(np.uint64)) + start[again].astype(np.uint64))
+        digit, run, doc, text, start, windows, shared_at = (np.concatenate(c) for c in zip(*held))
+        order = np.lexsort((start, text, doc, run, digit))
+        equal = (digit[order[1:]] == digit[order[:-1]]) & (run[order[1:]] == run[order[:-1]])
+        before, again = order[:-1][equal], order[1:][equal]
+        listed = (doc[again] == doc[before]) & (text[again] == text[before]) & (start[again] == start[before])
+        kept = np.ones(len(order), dtype=bool)
+        kept[again[listed]] = False
+        again = again[~listed]
+        digit[again] = _mix(_mix(_mix(doc[again].astype(np.uint64)) + text[again].astype(np.uint64)) + start[again].astype(np.uint64))
         windows[again] *= -1
-        columns = digit.view(np.int64), run.view(np.int64), doc, start, windows.astype(np.int32), shared_at.astype(np.int32)
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], RUN_COLUMNS)
+        columns = digit.view(np.int64), run.view(np.int64), doc, text, start, windows.astype(np.int32), shared_at.astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in columns], RUN_COLUMNS)
 
     held: list[tuple] = []
     rows = 0
@@ -138,12 +145,13 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         hasher = WindowHasher(window)
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc, text_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 for begin, sums in hasher.chunks(np.frombuffer(_bytes_of(text.as_py()), dtype=np.uint8)):
                     anchor, whole, first, windows, at = hasher.runs(sums)
-                    yield anchor, whole, np.full(len(first), doc), begin + first, windows, at
+                    yield anchor, whole, np.full(len(first), doc), np.full(len(first), text_id), begin + first, windows, at
 
-    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(lambda b: _run_batches(pieces(b)), RUN_SCHEMA)
+    listed = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text"), "text")
+    return listed.mapInArrow(lambda b: _run_batches(pieces(b)), RUN_SCHEMA)
 
 
 def _judged(runs: DataFrame) -> DataFrame:
@@ -155,18 +163,24 @@ def _judged(runs: DataFrame) -> DataFrame:
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None  # digit and run of the last row so far
+        before = None  # digit, run, doc_id, text_id and start of the last row so far
         waiting = None  # the first run of a digit, until a different run shares the digit
         for batch in batches:
             if not batch.num_rows:
                 continue
             digit, whole, *columns = (np.asarray(c) for c in batch.columns)
+            keys = digit, whole, *columns[:3]
+            new = np.concatenate([[before is None or before != tuple(k[0] for k in keys)], np.logical_or.reduce([k[1:] != k[:-1] for k in keys])])
+            if not new.all():  # rows of a document that is listed more than once
+                digit, whole, *columns = (c[new] for c in (digit, whole, *columns))
+                if not len(digit):
+                    continue
             same_digit = np.concatenate([[before is not None and before[0] == digit[0]], digit[1:] == digit[:-1]])
             same_run = same_digit & np.concatenate([[before is not None and before[1] == whole[0]], whole[1:] == whole[:-1]])
-            known = columns[2] < 0
+            known = columns[3] < 0
             differs = same_digit & ~same_run & ~known
             same_run |= known
-            columns[2] = np.abs(columns[2])
+            columns[3] = np.abs(columns[3])
             group = np.cumsum(~same_digit)  # 0: the digit of the batch before
             contested = np.zeros(group[-1] + 1, dtype=bool)
             contested[group[differs]] = True
@@ -176,20 +190,21 @@ def _judged(runs: DataFrame) -> DataFrame:
                 waiting = None
             elif len(opens):
                 waiting = [c[opens[-1]] for c in columns]
-            before = digit[-1], whole[-1]
+            before = digit[-1], whole[-1], *(c[-1] for c in columns[:3])
             chosen = np.concatenate([np.flatnonzero(same_run), np.flatnonzero(differs), opens[contested[group[opens]]]])
             columns = [np.concatenate([c[chosen], np.array([e[i] for e in extra], dtype=c.dtype)]) for i, c in enumerate(columns)]
             repeated = np.arange(len(columns[0])) < same_run.sum()
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, repeated)], JUDGED_COLUMNS)
 
-    dealt = runs.repartition("digit").sortWithinPartitions("digit", "run", "doc_id", "start")
-    return dealt.mapInArrow(judge, "doc_id BIGINT, start BIGINT, windows INT, shared_at INT, repeated BOOLEAN")
+    dealt = runs.repartition("digit").sortWithinPartitions("digit", "run", "doc_id", "text_id", "start")
+    return dealt.mapInArrow(judge, "doc_id BIGINT, text_id BIGINT, start BIGINT, windows INT, shared_at INT, repeated BOOLEAN")
 
 
 def _with_texts(docs: DataFrame, found: DataFrame, columns: list[str]) -> DataFrame:
     """``docs`` with a list of what was found in each; always the same join, so that Spark moves the texts once."""
-    lists = found.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("_found"))
-    return docs.join(lists.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    lists = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_id").alias("_of_text")).agg(F.collect_list(F.struct(*columns)).alias("_found"))
+    same = (F.col("doc_id") == F.col("_id")) & (F.col("_text_id") == F.col("_of_text"))
+    return docs.withColumn("_text_id", F.xxhash64("text")).join(lists, same, "left").drop("_id", "_of_text")
 
 
 def _blocks(docs: DataFrame, contested: DataFrame, window: int, size: int) -> DataFrame:
@@ -198,7 +213,7 @@ def _blocks(docs: DataFrame, contested: DataFrame, window: int, size: int) -> Da
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         hasher = WindowHasher(window)
         for batch in batches:
-            for doc, text, found in zip(batch.column("doc_id"), batch.column("text"), batch.column("_found")):
+            for doc, text_id, text, found in zip(*(batch.column(c) for c in ("doc_id", "_text_id", "text", "_found"))):
                 if not found.is_valid:
                     continue
                 start, windows, shared_at = (found.values.field(i).to_numpy().astype(np.int64) for i in range(3))
@@ -217,19 +232,19 @@ def _blocks(docs: DataFrame, contested: DataFrame, window: int, size: int) -> Da
                     end = shared + (window - size + 1 if size > 1 else window // 2)
                     digit = hasher.hashes(sums, shared, end)
                     whole = hasher.hashes(sums, first, first + number + window - 1) ^ number.astype(np.uint64)
-                    yield digit, whole, np.full(len(first), doc.as_py()), first + begin, number, distance
+                    yield digit, whole, np.full(len(first), doc.as_py()), np.full(len(first), text_id.as_py()), first + begin, number, distance
 
     return _with_texts(docs, contested, ["start", "windows", "shared_at"]).mapInArrow(lambda b: _run_batches(pieces(b)), RUN_SCHEMA)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
-    """(doc_id, start, windows) of the runs of windows that also start earlier."""
+    """(doc_id, text_id, start, windows) of the runs of windows that also start earlier."""
     judged = written(_judged(_runs(docs, window)), "judged-runs")
     spans = judged.where("repeated")
     for size in BLOCK_WINDOWS:
         judged = _judged(_blocks(docs, judged.where("NOT repeated"), window, size))
         spans = spans.unionByName(judged.where("repeated"))
-    return spans.select("doc_id", "start", "windows")
+    return spans.select("doc_id", "text_id", "start", "windows")
 
 
 def removed_ranges(found: pa.Scalar, window: int) -> list[tuple[int, int]]:
@@ -253,8 +268,10 @@ def map_repeats(
     in a smaller doc_id, or before it in the same document.  Matches never
     cross documents.  Null and short texts have no ranges.  All columns of
     ``docs`` but those of ``schema`` stay.  Rows with a null doc_id are kept
-    and never compared; rows that repeat a doc_id count as one document, whose
-    text is the greatest of theirs.  An empty table gives no rows.
+    and never compared.  Rows with the same doc_id and text count as one
+    document and get the same ranges; different texts under one doc_id are
+    documents of their own, in the order of their hashes.  An empty table gives
+    no rows.
     """
     new_fields = docs.sparkSession.createDataFrame([], schema).schema
     new_names = new_fields.names
