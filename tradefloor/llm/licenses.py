@@ -1,7 +1,8 @@
 """Licences named or quoted in texts, recognised sentence by sentence.
 
 Sentences are normalised and looked up among known licence sentences; each has
-an identifier.  The sequence of a text's identifiers is then compared with
+one identifier or more.  Indentation, comment marks and the width of the lines
+don't matter.  The sequence of a text's identifiers is then compared with
 licence rules in a fixed order, most specific first.  A rule takes the
 identifiers it matches, so a later, more general rule can't use them again.
 All steps are Spark expressions.
@@ -14,6 +15,40 @@ from pyspark.sql import functions as F
 
 from tradefloor.sources.tables import read_table
 
+GNU_TERMS = "you can redistribute it and or modify it under the terms of the gnu {} public license"
+GNU_PUBLISHER = " as published by the free software foundation"
+# Identifier, name and versions of each GNU licence.
+GNU_LICENCES = {"gpl": ("general", ["2", "3"]), "lgpl": ("lesser general", ["2.1", "3"]), "lgpl_library": ("library general", ["2"]), "agpl": ("affero general", ["3"])}
+
+
+def _gnu_sentences() -> dict[str, str]:
+    """The notices of the GNU licences; their version stands in the same sentence or, after a semicolon, in the next."""
+    out = {}
+    for licence, (name, versions) in GNU_LICENCES.items():
+        terms = GNU_TERMS.format(name)
+        out[terms + GNU_PUBLISHER] = f"{licence}_terms"
+        for version in versions:
+            number, short = version.replace(".", " "), version.replace(".", "")
+            later = f"either version {number} of the license or at your option any later version"
+            out[later] = f"gpl{short}_or_later"
+            out[f"version {number} of the license"] = f"gpl{short}_alone"
+            out[f"{terms}{GNU_PUBLISHER} {later}"] = f"{licence}_terms gpl{short}_or_later"
+            for only in (f"{GNU_PUBLISHER} version {number} of the license", f"{GNU_PUBLISHER} version {number}", f" version {number}{GNU_PUBLISHER}"):
+                out[terms + only] = f"{licence}_terms gpl{short}_alone"
+    return out
+
+
+def _gnu_rules() -> list[tuple[str, list[str]]]:
+    names = {"gpl": "GPL", "lgpl": "LGPL", "lgpl_library": "LGPL", "agpl": "AGPL"}
+    return [
+        (f"{names[licence]}-{version if '.' in version else version + '.0'}-{suffix}", [*start, f"{licence}_terms", f"gpl{version.replace('.', '')}_{kind}"])
+        for start in (["gpl_free"], [])
+        for licence, (_, versions) in GNU_LICENCES.items()
+        for version in versions
+        for suffix, kind in (("or-later", "or_later"), ("only", "alone"))
+    ]
+
+
 # Known sentences in normal form: lower case, runs of other characters than letters and digits as one space.
 SENTENCES = {
     "licensed under the apache license version 2 0": "apache2",
@@ -30,9 +65,22 @@ SENTENCES = {
     "this work is licensed under the gnu general public license version 3": "gpl3",
     "licensed under the gnu general public license version 3": "gpl3",
     "licensed under the gnu general public license version 2": "gpl2",
-    "this program is free software": "gpl_free",
-    "either version 3 of the license or at your option any later version": "gpl3_or_later",
-    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl_terms",
+    "licensed under the gnu lesser general public license version 3": "lgpl3",
+    "licensed under the gnu lesser general public license version 2 1": "lgpl21",
+    "licensed under the gnu affero general public license version 3": "agpl3",
+    **{f"this {work} is free software": "gpl_free" for work in ("program", "library", "file", "software")},
+    **_gnu_sentences(),
+    "this source code form is subject to the terms of the mozilla public license v": "mpl2",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl2",
+    "this source code form is subject to the terms of the mozilla public license version 2 0": "mpl2",
+    "licensed under the mozilla public license version 2 0": "mpl2",
+    **{
+        f"permission to use copy modify and {either}distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc_grant"
+        for either in ("", "or ")
+    },
+    "licensed under the isc license": "isc",
+    "the isc license": "isc",
+    "isc license": "isc",
     "licensed under cc by nc 4 0": "cc_by_nc4",
     "licensed under cc by 4 0": "cc_by4",
     "licensed under cc by sa 4 0": "cc_by_sa4",
@@ -40,7 +88,7 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd_grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd_source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd_binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd_names",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd_names",
     "all rights reserved": "reserved",
 }
 
@@ -50,29 +98,47 @@ RULES = [
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
     ("MIT", ["mit", "mit_grant", "mit_notice"]),
     ("MIT", ["mit_grant", "mit_notice"]),
-    ("GPL-3.0-or-later", ["gpl_free", "gpl_terms", "gpl3_or_later"]),
+    *_gnu_rules(),
+    ("ISC", ["isc", "isc_grant"]),
+    ("ISC", ["isc_grant"]),
+    ("MPL-2.0", ["mpl2"]),
     ("Apache-2.0", ["apache2", "apache2_comply", "license_at"]),
     ("Apache-2.0", ["apache2"]),
     ("MIT", ["mit"]),
     ("GPL-3.0-only", ["gpl3"]),
     ("GPL-2.0-only", ["gpl2"]),
+    ("LGPL-3.0-only", ["lgpl3"]),
+    ("LGPL-2.1-only", ["lgpl21"]),
+    ("AGPL-3.0-only", ["agpl3"]),
+    ("ISC", ["isc"]),
     ("CC-BY-NC-4.0", ["cc_by_nc4"]),
     ("CC-BY-SA-4.0", ["cc_by_sa4"]),
     ("CC-BY-4.0", ["cc_by4"]),
     ("all-rights-reserved", ["reserved"]),
 ]
 
-# A sentence ends at its mark before white space, at an empty line, or at a line whose successor doesn't go on in lower case.
-SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n|\n(?![a-z])"
+# A sentence ends at its mark before white space, or at a line without letters and digits.
+SENTENCE_END = r"(?<=[.!?;:])\s+|\n[^\p{L}\p{N}]*\n"
+# It may also end or go on at a line whose successor doesn't start in lower case: that may be a new sentence, an indented line or a comment's.
+OPEN_LINE = r"\n(?![a-z])"
+# The holder's name in the BSD licence's last clause.
+HOLDER = r"neither[ \n]the[ \n]names?[ \n]of[ \n][\s\S]{1,200}?[ \n](?=nor[ \n]the[ \n]names)"
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of a text's known licence sentences, in order; empty for a null text."""
-    known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
-    longest = 2 * max(map(len, SENTENCES))
-    candidates = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike("(?i)licen[sc]e|copyright|permi|redistribut|free software|reserved") & (F.length(s) < longest))
-    normal = F.transform(candidates, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
-    return F.coalesce(F.filter(F.transform(normal, lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull()), F.array().cast("array<string>"))
+    known = F.create_map(*(x for sentence, ids in SENTENCES.items() for x in (F.lit(sentence), F.array(*map(F.lit, ids.split())))))
+    longest_first = "|".join(s.replace(" ", "[ \n]") for s in sorted(SENTENCES, key=len, reverse=True))
+    sentence = F.lit(rf"(?<![^\n])(?:(?:\d\d?|[a-z]) )?({longest_first})(?![^\n])")  # perhaps after a clause's number
+
+    def normal(s: Column) -> Column:
+        """Lower case with one space between words, or a line break where a sentence may end."""
+        words = F.regexp_replace(F.lower(F.regexp_replace(F.regexp_replace(s, OPEN_LINE, "\0"), "\n", " ")), r"[^\p{L}\p{N}\x00]+", " ")
+        return F.regexp_replace(F.trim(F.regexp_replace(words, r" ?\x00[ \x00]*", "\n")), HOLDER, "")
+
+    candidates = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike("(?i)licen[sc]e|copyright|permi|redistribut|free software|reserved"))
+    found = F.flatten(F.transform(candidates, lambda s: F.regexp_extract_all(normal(s), sentence, F.lit(1))))
+    return F.coalesce(F.flatten(F.transform(found, lambda s: F.element_at(known, F.translate(s, "\n", " ")))), F.array().cast("array<string>"))
 
 
 def matched_licences(ids: Column) -> Column:
