@@ -41,3 +41,10 @@ def test_only_large_payloads_are_shared_and_empty_tables_work(spark, tmp_path):
     none = pages.where("false")
     directory = warc.write_index(warc.write_archives(none, f"{tmp_path}/none"), f"{tmp_path}/none-index")
     assert warc.find_entries(pages, directory).collect() == []
+
+
+def test_rows_that_repeat_a_page_id_keep_their_own_payloads(spark, tmp_path):
+    rows = [(1, "http://a.b", "x"), (1, "http://a.b", "y"), (2, "http://a.b", "x"), (3, "http://a.b", "v"), (3, "http://a.b", "w"), (4, "http://a.b", "v"), (5, "http://a.b", "w")]
+    entries = warc.write_archives(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING"), f"{tmp_path}/warc")
+    found = sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"")) for r in warc.read_captures(entries).collect())
+    assert found == [(1, 0, b"y"), (1, 2, b""), (2, 0, b"x"), (3, 4, b""), (3, 5, b""), (4, 0, b"v"), (5, 0, b"w")]

@@ -99,13 +99,14 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     with the largest page_id holds the payload and the others refer to it.  A
     null html is an empty payload and a null url leaves the address out.  Rows
     with a null page_id always hold their payload; rows that repeat a page_id
-    are records of their own.  Other columns are ignored; an empty table
-    writes no records.
+    are records of their own, and the digest tells which of them a revisit
+    refers to.  Other columns are ignored; an empty table writes no records.
     """
     pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"))
-    prints = written(pages.select("page_id", F.unhex(F.sha1("payload")).alias("digest"), F.octet_length("payload").alias("size")), "payload-digests")
+    pages = pages.withColumn("digest", F.unhex(F.sha1("payload")))
+    prints = written(pages.select("page_id", "digest", F.octet_length("payload").alias("size")), "payload-digests")
     groups = prints.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = prints.where(F.col("size") >= min_revisit_bytes).join(groups, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    revisits = prints.where(F.col("size") >= min_revisit_bytes).join(groups, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, out, offset = None, None, 0
@@ -123,7 +124,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
         if out is not None:
             out.close()
 
-    return written(pages.join(revisits, "page_id", "left").mapInArrow(write, ENTRY_SCHEMA), "warc-entries")
+    return written(pages.join(revisits, ["page_id", "digest"], "left").mapInArrow(write, ENTRY_SCHEMA), "warc-entries")
 
 
 def write_index(entries: DataFrame, folder: str) -> str:
