@@ -10,6 +10,11 @@ def test_blocks_decode_references_and_collapse_white_space():
     assert [b[0] for b in leaf_blocks(page)] == ["One & two three four", "café! link", "5 < 6"]
 
 
+def test_text_after_a_self_closed_drawing_stays():
+    page = '<p>One</p><svg class="icon"/><p>Two <svg/>three</p><svg><text>drawn</text></svg><p>Four</p><svg viewBox="0 0 1 1" /><p>Five'
+    assert [b[0] for b in leaf_blocks(page)] == ["One", "Two", "three", "Four", "Five"]
+
+
 def test_decoding_finds_the_best_of_all_labellings():
     rng = np.random.default_rng(4)
     for n in range(1, 7):

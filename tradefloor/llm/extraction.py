@@ -71,7 +71,7 @@ def leaf_blocks(page: str) -> list[tuple[str, int, tuple[str, ...]]]:
             if place is not None:
                 links -= sum(x[0] == "a" for x in stack[place:])
                 del stack[place:]
-        elif name in RAW:
+        elif name in RAW and not (name == "svg" and tag[3].endswith("/")):  # only foreign elements can close themselves
             end = re.compile(rf"</{name}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID and not tag[3].endswith("/"):
