@@ -30,3 +30,22 @@ def test_only_finite_vectors_take_part(spark):
     assert {r.vec_id: r.vector for r in found} == {1: [32, -1], 6: []}
     none = spark.createDataFrame([], "vec_id BIGINT, vector ARRAY<BIGINT>")
     assert search.top_inner_products(none, none.withColumnRenamed("vec_id", "query_id")).collect() == []
+
+
+def test_repeated_queries_are_searched_once(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_ROWS", 20)
+    vectors = [(i, [i % 7, -i]) for i in range(60)]
+    queries = [(0, [1, 1]), (0, [1, 1]), (20, [2, -1]), (20, [-1, 3])]
+    frame = lambda rows, name: spark.createDataFrame(rows, f"{name} BIGINT, vector ARRAY<BIGINT>")
+    found = [tuple(r) for r in search.top_inner_products(frame(vectors, "vec_id"), frame(queries, "query_id"), 5).collect()]
+    assert len(found) == 15 and set(found) == brute_force(vectors, queries, 5)
+
+
+def test_ties_of_large_negative_scores_go_to_the_smaller_id():
+    vectors = np.full((600, 2), -30_000.0)
+    ids = np.arange(600)[::-1].copy()
+    vectors[:300, 0] -= 1  # a ball of its own
+    queries = np.array([[30_000.0, 30_000.0]])
+    tree = search.Ball(vectors.mean(axis=0), 1.0, np.arange(600), [search.ball_tree(vectors, np.arange(300, 450)), search.ball_tree(vectors, np.arange(450, 600))])
+    scores, found = search.search_tree(tree, vectors, ids, queries, np.array([-1]), np.array([-1.8e9]), 3)
+    assert found.tolist() == [[0, 1, 2]] and (scores == -1.8e9).all()

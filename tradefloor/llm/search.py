@@ -59,7 +59,11 @@ def search_tree(
     best_ids = np.full((len(queries), top), np.iinfo(np.int64).max)
     least = floor.astype(float).copy()
     norms = np.linalg.norm(queries, axis=1)
-    bound = lambda node: (queries @ node.centre + norms * node.radius) * (1 + 1e-9) + 1e-6  # above rounding errors
+
+    def bound(node: Ball) -> np.ndarray:
+        rounding = norms * (np.linalg.norm(node.centre) + node.radius) * 1e-9 + 1e-6
+        return queries @ node.centre + norms * node.radius + rounding
+
     heap = [(0.0, 0, tree, bound(tree))]
     pushed = 0
     while heap:
@@ -92,19 +96,19 @@ def _searched(vectors: DataFrame, queries: DataFrame, top: int) -> DataFrame:
     """Search each group (dim, shard, block) of queries (with ``floor``) in its copy of the shard."""
 
     def run(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="int64")})
+        empty = pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_id", "query_hash", "vec_id", "score")})
         if shard.empty or block.empty:
             return empty
         data, asked = (np.array(x["vector"].tolist(), dtype=np.float64) for x in (shard, block))
         ids, query_ids = shard["vec_id"].to_numpy(), block["query_id"].to_numpy()
         scores, found = search_tree(ball_tree(data), data, ids, asked, query_ids, block["floor"].fillna(-np.inf).to_numpy(), top)
         row, place = np.nonzero(scores > -np.inf)
-        return pd.DataFrame({"query_id": query_ids[row], "vec_id": found[row, place], "score": scores[row, place].astype(np.int64)})
+        return pd.DataFrame({"query_id": query_ids[row], "query_hash": block["query_hash"].to_numpy()[row], "vec_id": found[row, place], "score": scores[row, place].astype(np.int64)})
 
     keys = ["dim", "shard", "block"]
     # Both sides may come from one table; new column identities keep them apart.
-    vectors, queries = (x.select(*(F.col(c).alias(c) for c in [*keys, *others])) for x, others in ((vectors, ["vec_id", "vector"]), (queries, ["query_id", "vector", "floor"])))
-    return vectors.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(run, "query_id BIGINT, vec_id BIGINT, score BIGINT")
+    vectors, queries = (x.select(*(F.col(c).alias(c) for c in [*keys, *others])) for x, others in ((vectors, ["vec_id", "vector"]), (queries, ["query_id", "query_hash", "vector", "floor"])))
+    return vectors.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(run, "query_id BIGINT, query_hash BIGINT, vec_id BIGINT, score BIGINT")
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
@@ -113,12 +117,16 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) -
     ``vectors`` (vec_id, vector: whole numbers) and ``queries`` (query_id,
     vector); products must stay below 2^53, where they are exact.  A vector
     with the query's id is left out.  Equal scores go to the smaller vec_id.
-    Only vectors of the same length meet.  Repeated rows each take a place.
-    Null ids and null vectors take no part; without vectors there are no rows.
+    Only vectors of the same length meet.  Repeated rows of ``vectors`` each
+    take a place.  Repeated queries are searched once; different vectors under
+    one query_id are queries of their own, each with all its ranks.  Null ids and
+    null vectors take no part; without vectors there are no rows.
     """
     length = F.size("vector").alias("dim")
     vectors = vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL").select("vec_id", "vector", length)
-    queries = queries.where("query_id IS NOT NULL AND vector IS NOT NULL").select("query_id", "vector", length)
+    queries = queries.where("query_id IS NOT NULL AND vector IS NOT NULL").select("query_id", "vector", length).distinct()
+    queries = queries.withColumn("query_hash", F.xxhash64("vector"))
+    query = ["query_id", "query_hash"]
     per_part = lambda rows, size, name: rows.groupBy("dim").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
     parts = written(per_part(vectors, SHARD_ROWS, "shards").join(per_part(queries, BLOCK_QUERIES, "blocks"), "dim"), "parts")
     dealt = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
@@ -129,10 +137,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) -
     seeds = written(
         _searched(held.where(F.col("shard") == first), asked.withColumns({"shard": first, "floor": F.lit(None).cast("double")}), top), "first-shard"
     )
-    floors = seeds.groupBy("query_id").agg(F.when(F.count("*") >= top, F.min("score")).cast("double").alias("floor"))
+    floors = seeds.groupBy(*query).agg(F.when(F.count("*") >= top, F.min("score")).cast("double").alias("floor"))
     others = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).where(F.col("shard") != first)
-    rest = _searched(held.where(F.col("shard") != first), others.join(floors, "query_id", "left"), top)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rest = _searched(held.where(F.col("shard") != first), others.join(floors, query, "left"), top)
+    order = Window.partitionBy(*query).orderBy(F.desc("score"), "vec_id")
     return seeds.unionByName(rest).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 
 
