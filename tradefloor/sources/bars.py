@@ -20,6 +20,8 @@ from tradefloor.functions.columns import EXCHANGE_UTC_OFFSET_HOURS, local_date,
 from tradefloor.sources.tables import read_table
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "adj_close"]
+# Blocks that a date's symbols are dealt into when a panel holds all of them.
+SYMBOL_BLOCKS = 64
 BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume"]
 
 # Period tokens of the dashboard and their length in calendar months.
@@ -168,15 +170,12 @@ def complete_rows(bars: DataFrame) -> DataFrame:
     return bars.select("symbol", "date", *cols).na.drop(how="any", subset=cols)
 
 
-def pivot_panel(bars: DataFrame, field: str = "close", symbols: list[str] | None = None) -> DataFrame:
-    """Wide date-by-symbol panel of one field.
+def pivot_panel(bars: DataFrame, symbols: list[str], field: str = "close") -> DataFrame:
+    """Wide date-by-symbol panel of one field, with a column for each of ``symbols``.
 
-    Pass ``symbols`` to fix the column set; otherwise Spark collects the
-    distinct symbols first (one small extra job).
+    For all symbols of a table, however many, use ``map_panel``.
     """
-    grouped = bars.groupBy("date")
-    pivoted = grouped.pivot("symbol", symbols) if symbols is not None else grouped.pivot("symbol")
-    return pivoted.agg(F.first(field, ignorenulls=True))
+    return bars.groupBy("date").pivot("symbol", symbols).agg(F.first(field, ignorenulls=True))
 
 
 def unpivot_panel(panel: DataFrame, field: str = "close") -> DataFrame:
@@ -186,10 +185,25 @@ def unpivot_panel(panel: DataFrame, field: str = "close") -> DataFrame:
     return long.where(F.col(field).isNotNull()).select("symbol", "date", field)
 
 
+def map_panel(bars: DataFrame, field: str = "close", blocks: int = SYMBOL_BLOCKS) -> DataFrame:
+    """Date-by-symbol panel of one field as maps from symbol to value, one per date and block of symbols.
+
+    ``bars`` has one row per symbol and date.  A symbol's hash decides its
+    block, so no list of symbols is needed and no row holds a whole date.
+    """
+    block = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int").alias("block")
+    cells = bars.where(F.col("symbol").isNotNull() & F.col(field).isNotNull())
+    return cells.groupBy("date", block).agg(F.map_from_entries(F.collect_list(F.struct("symbol", field))).alias(field))
+
+
+def unmap_panel(panel: DataFrame, field: str = "close") -> DataFrame:
+    """Long (symbol, date, value) rows back from the maps of ``map_panel``."""
+    return panel.select("date", F.explode(field).alias("symbol", field)).select("symbol", "date", field)
+
+
 def reshape_panel(spark: SparkSession, base: str, field: str = "close") -> DataFrame:
-    """Round trip of one field through the wide panel, back to long form."""
-    bars = load_bars(spark, base)
-    return unpivot_panel(pivot_panel(bars, field), field)
+    """Round trip of one field of all symbols through the date-by-symbol panel, back to long form."""
+    return unmap_panel(map_panel(load_bars(spark, base), field), field)
 
 
 def ingest_bars_query(spark: SparkSession, base: str) -> DataFrame:
