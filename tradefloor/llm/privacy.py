@@ -53,7 +53,7 @@ CONTEXT_CHARS = 24
 TRAINING_TEXTS = 4000
 HELD_OUT = 3
 PRECISION = 0.98
-ROUNDS, DEPTH = 15, 4
+ROUNDS, DEPTH = 12, 3
 
 # Made-up sentences; {...} marks personal data, d1 to d9 are digits of that number, L a digit that completes a card number, W a word.
 SENTENCES = {
@@ -178,12 +178,12 @@ def labelled_proposals(spark: SparkSession, count: int = TRAINING_TEXTS, seed: i
     return found.select("id", F.col("span.kind").alias("kind"), F.array_contains("true", F.col("span.text")).cast("int").alias("label"), F.array(*features(F.col("span"))).alias("features"))
 
 
-def _tree(node: Any, values: list[Column]) -> Column:
+def _tree(node: Any, values: Column) -> Column:
     """One regression tree as nested conditions."""
     if node.subtreeDepth() == 0:
         return F.lit(node.prediction())
     split = node.split()
-    return F.when(values[split.featureIndex()] <= split.threshold(), _tree(node.leftChild(), values)).otherwise(_tree(node.rightChild(), values))
+    return F.when(F.get(values, F.lit(split.featureIndex())) <= split.threshold(), _tree(node.leftChild(), values)).otherwise(_tree(node.rightChild(), values))
 
 
 class SpanJudge:
@@ -192,7 +192,8 @@ class SpanJudge:
     def __init__(self, trees: list[tuple[float, Any]], thresholds: list[float]) -> None:
         self.trees, self.thresholds = trees, thresholds
 
-    def score(self, values: list[Column]) -> Column:
+    def score(self, values: Column) -> Column:
+        """The trees' sum for an array of features."""
         return reduce(lambda a, b: a + b, (F.lit(weight) * _tree(root, values) for weight, root in self.trees))
 
 
@@ -206,8 +207,7 @@ def fitted_judge(labelled: DataFrame, precision: float = PRECISION) -> SpanJudge
         labelled.where(~held_out).select("label", array_to_vector("features").alias("features"))
     )
     judge = SpanJudge([(w, t._call_java("rootNode")) for w, t in zip(model.treeWeights, model.trees)], [])
-    values = [F.get("features", F.lit(i)) for i in range(len(model.featureImportances))]
-    scored = labelled.where(held_out).select("kind", "label", judge.score(values).alias("score"))
+    scored = labelled.where(held_out).select("kind", "label", judge.score(F.col("features")).alias("score"))
     above = Window.partitionBy("kind").orderBy(F.desc("score"))
     enough = scored.withColumn("right", F.avg("label").over(above)).where(F.col("right") >= precision).groupBy("kind").agg(F.min("score")).collect()
     judge.thresholds = [dict(map(tuple, enough)).get(k, float("inf")) for k in range(len(KINDS))]
@@ -224,7 +224,8 @@ def accepted_spans(strict: Column, proposed: Column, judge: SpanJudge) -> Column
     """Proposals above their kind's threshold that overlap no strict span; of those that overlap each other the best, or the first."""
     limit = lambda s: F.get(F.array(*map(F.lit, judge.thresholds)), s["kind"])
     entry = lambda s, score: F.struct(s["start"].alias("start"), score.alias("score"), s["kind"].alias("kind"), s["end"].alias("end"))
-    good = F.filter(F.transform(proposed, lambda s: entry(s, judge.score(features(s)))), lambda s: s["score"] >= limit(s))
+    described = F.transform(proposed, lambda s: F.struct(s.alias("span"), F.array(*features(s)).alias("values")))
+    good = F.filter(F.transform(described, lambda d: entry(d["span"], judge.score(d["values"]))), lambda s: s["score"] >= limit(s))
     taken = F.transform(strict, lambda s: entry(s, F.lit(float("inf"))))
     state = lambda kept, end: F.struct(kept.alias("kept"), end.alias("end"))
 
