@@ -41,8 +41,10 @@ def test_numbers_are_gapless_with_long_texts(spark):
 
 def test_repeated_edits_change_one_row(spark):
     stored = spark.createDataFrame([(1, "a", 5), (2, "b", 6)], "id BIGINT, name STRING, stock BIGINT")
-    edits = spark.createDataFrame([(1, None, 7), (1, "z", None), (9, "ghost", 1)], "id BIGINT, name STRING, stock BIGINT")
-    assert sorted(map(tuple, upsert_records(stored, edits).collect())) == [(1, "z", 7), (2, "b", 6)]
+    edits = spark.createDataFrame(
+        [(1, None, 25, 1), (1, "z", None, 2), (1, "k", 0, 3), (9, "ghost", 1, 4)], "id BIGINT, name STRING, stock BIGINT, edit_no INT"
+    )
+    assert sorted(map(tuple, upsert_records(stored, edits).collect())) == [(1, "k", 0), (2, "b", 6)]
 
 
 def test_snapshot_rows_after_their_marker_are_kept(spark, tmp_path):

@@ -6,6 +6,7 @@
     python -m tradefloor.cli backup --tables DIR --out DIR
     python -m tradefloor.cli restore --backup DIR --tables DIR --out DIR
     python -m tradefloor.cli sync-snapshots --source DIR --out DIR
+    python -m tradefloor.cli sync-profile --source DIR --out DIR
     python -m tradefloor.cli checkout --source DIR --tables DIR --out DIR
 
 ``--out`` is a folder the job owns; streaming jobs keep their checkpoint
@@ -47,20 +48,27 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "backup":
         from tradefloor.plans.backup import export_masked
         from tradefloor.sources.tables import read_table
+        from tradefloor.streaming.profile import profile_of, pushed_fields
 
         tables = {t: read_table(spark, args.tables, t) for t in ("products", "customers", "shop_orders", "staff")}
+        tables["profile"] = profile_of(pushed_fields(read_table(spark, args.tables, "snapshots")))
         print(export_masked(spark, tables, out))
     elif args.job == "restore":
         from tradefloor.plans.backup import restore_backup
         from tradefloor.sources.tables import SCHEMAS, read_table
+        from tradefloor.streaming.profile import PROFILE_SCHEMA
 
-        schemas = {"products": SCHEMAS["products"], "customers": SCHEMAS["customers"], "orders": SCHEMAS["shop_orders"]}
+        schemas = {"products": SCHEMAS["products"], "customers": SCHEMAS["customers"], "orders": SCHEMAS["shop_orders"], "profile": PROFILE_SCHEMA}
         stored = {"customers": read_table(spark, args.tables, "customers")}
         restore_backup(spark, args.backup, out, schemas, stored).show()
     elif args.job == "sync-snapshots":
         from tradefloor.streaming.snapshots import run_snapshot_sync
 
         run_snapshot_sync(spark, args.source, os.path.join(out, "state"), os.path.join(out, "checkpoint"))
+    elif args.job == "sync-profile":
+        from tradefloor.streaming.profile import run_profile_sync
+
+        run_profile_sync(spark, args.source, os.path.join(out, "state"), os.path.join(out, "checkpoint"))
     elif args.job == "checkout":
         from tradefloor.sources.tables import read_table
         from tradefloor.streaming.checkout import run_checkout_stream

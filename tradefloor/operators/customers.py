@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradefloor.functions.columns import blank_to_null, digits_only
@@ -130,3 +130,50 @@ def recent_orders(orders: DataFrame, n: int = 5) -> DataFrame:
     ranked = orders.select(F.col("customer.phone").alias("phone"), "id", "created_at", "total")
     ranked = ranked.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)
     return ranked.select("phone", "rn", "id", "created_at", "total")
+
+
+def _numbered(customers: DataFrame) -> DataFrame:
+    """Customers with the number that identifies a person, and a key that unites those who share one."""
+    number = phone_number(F.col("phone"))
+    return customers.withColumn("number", number).withColumn("person", F.coalesce(F.concat(F.lit("n"), number), F.concat(F.lit("c"), F.col("id"))))
+
+
+def phone_number(phone: Column) -> Column:
+    """A phone's digits without the country code 62 or else one leading zero; NULL under 9 digits."""
+    digits = digits_only(phone)
+    return F.when(F.length(digits) >= 9, F.regexp_replace(digits, "^(62|0)", ""))
+
+
+def merge_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per person: the earliest record of a phone number, with gaps filled from later ones, and the person's orders.
+
+    Orders without items don't count.  An order belongs to its customer, or to
+    the person of its phone number if it names no known customer.
+    """
+    people = _numbered(customers)
+    rank = F.struct("created_at", "id")
+    earliest = lambda c: F.min_by(blank_to_null(c), F.when(blank_to_null(c).isNotNull(), rank)).alias(c)
+    merged = people.groupBy("person").agg(
+        F.min(rank)["id"].alias("id"), F.first("number").alias("number"), *map(earliest, ("name", "email", "address", "city")), (F.count("*") - 1).alias("merged")
+    )
+    spent = orders.where(F.size("items") > 0).groupBy("customer_id", phone_number(F.col("customer.phone")).alias("number")).agg(
+        F.count("*").alias("n_orders"), F.sum("total").alias("spent")
+    )
+    owners = people.select(F.col("id").alias("customer_id"), "person")
+    numbers = merged.where("number IS NOT NULL").select("number", F.col("person").alias("by_number"))
+    totals = spent.join(owners, "customer_id", "left").join(numbers, "number", "left").groupBy(F.coalesce("person", "by_number").alias("person")).agg(
+        F.sum("n_orders").alias("n_orders"), F.sum("spent").alias("spent")
+    )
+    return merged.join(totals, "person", "left").fillna(0, ["n_orders", "spent"]).select("id", "number", "name", "email", "address", "city", "merged", "n_orders", "spent")
+
+
+def write_merged_customers(customers: DataFrame, orders: DataFrame, customers_path: str, orders_path: str) -> None:
+    """Write the merged customers with all their columns, and the orders with items, pointing to the customers that remain."""
+    merged = merge_customers(customers, orders).select("id", *(F.col(c).alias(f"_{c}") for c in ("name", "email", "address", "city")))
+    edited = customers.join(merged, "id").select([F.col(f"_{c}").alias(c) if f"_{c}" in merged.columns else c for c in customers.columns])
+    edited.write.mode("overwrite").parquet(customers_path)
+    people = _numbered(customers).select("id", "person", "created_at")
+    survivors = people.groupBy("person").agg(F.min(F.struct("created_at", "id"))["id"].alias("_survivor"))
+    moved = people.join(survivors, "person").select(F.col("id").alias("customer_id"), "_survivor")
+    kept = orders.where(F.size("items") > 0).join(moved, "customer_id", "left")
+    kept.withColumn("customer_id", F.coalesce("_survivor", "customer_id")).select(orders.columns).write.mode("overwrite").parquet(orders_path)

@@ -85,6 +85,25 @@ def dashboard_features(bars: DataFrame, previous: bool = False, min_bars: int =
     return out.select(*DASHBOARD_COLUMNS, *extra)
 
 
+def dashboard_history(bars: DataFrame) -> DataFrame:
+    """Each bar's indicators as the dashboard would show them if the symbol's history ended on that bar.
+
+    Gaps are only filled from earlier bars: on a series' last bar, filling from
+    later ones can't occur.  ``prob_up`` is the share of up days so far, where
+    returns missing before the first one count like it.
+    """
+    so_far = running()
+    latest = lambda c: F.last(c, ignorenulls=True).over(so_far)
+    out = with_returns(bars.select("symbol", "date", "close", "volume")).withColumn("n_bars", F.row_number().over(series_window()))
+    out = with_volume_ratio(with_rsi_simple(with_sma(out, (5, 20)), epsilon=DASHBOARD_RSI_EPSILON))
+    out = out.withColumn("sma50", F.when(F.col("n_bars") >= 50, full_mean("close", 50)).otherwise(F.avg("close").over(so_far)))
+    out = out.select("symbol", "date", "close", "n_bars", F.col("ret").alias("day_ret"), *(latest(c).alias(c) for c in ("ret", "rsi", "vol_ratio", "sma20", "sma50")))
+    up, missing = F.sum((F.col("ret") > 0).cast("int")).over(so_far), F.count_if(F.col("ret").isNull()).over(so_far)
+    first_up = (F.first("ret", ignorenulls=True).over(so_far) > 0).cast("int")
+    out = out.withColumn("prob_up", (F.coalesce(up, F.lit(0)) + F.coalesce(missing * first_up, F.lit(0))) / F.col("n_bars"))
+    return with_recurrences(out, ["macd", "signal"], previous=("macd", "signal"))
+
+
 def model_features(bars: DataFrame, horizon: int | None = None, keep_close: bool = False) -> DataFrame:
     """Unfilled feature table for the direction models; incomplete rows dropped.
 

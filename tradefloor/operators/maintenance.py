@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from tradefloor.functions.ordering import dense_index
 
 
-def upsert_records(target: DataFrame, edits: DataFrame, key: str = "id", assign_new_keys: bool = False) -> DataFrame:
+def upsert_records(target: DataFrame, edits: DataFrame, key: str = "id", assign_new_keys: bool = False, order: str = "edit_no") -> DataFrame:
     """Apply a batch of edits by key.
 
     Supplied (non-NULL) fields overwrite the stored ones; of several edits of
-    one key, the greatest supplied value of each field counts.  An edit whose
-    key is unknown is ignored.  With ``assign_new_keys`` (numeric keys), edits with a
+    one key, the last value supplied for each field counts, by the column
+    ``order``.  An edit whose key is unknown is ignored.  With ``assign_new_keys`` (numeric keys), edits with a
     NULL key are inserts numbered from the current maximum key upwards in the
-    batch's order of the remaining columns.
+    batch's order, ties by the remaining columns.
     """
     fields = [c for c in target.columns if c != key]
-    upd = edits.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.max(c).alias(f"_new_{c}") for c in fields if c in edits.columns])
+    upd = edits.where(F.col(key).isNotNull()).groupBy(key).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_new_{c}") for c in fields if c in edits.columns]
+    )
     merged = target.join(upd, key, "left").select(
         key,
         *[
@@ -29,9 +31,10 @@ def upsert_records(target: DataFrame, edits: DataFrame, key: str = "id", assign_
     if not assign_new_keys:
         return merged
     top = target.select(F.coalesce(F.max(key), F.lit(0))).scalar()
-    inserts = edits.where(F.col(key).isNull()).select(*[F.col(c) if c in edits.columns else F.lit(None).alias(c) for c in fields])
-    order = [c for c in fields if c in edits.columns]
-    numbered = dense_index(inserts, order, "_pos").withColumn(key, (F.lit(top) + F.col("_pos")).cast(target.schema[key].dataType))
+    inserts = edits.where(F.col(key).isNull()).select(
+        F.col(order).alias("_order"), *[F.col(c) if c in edits.columns else F.lit(None).alias(c) for c in fields]
+    )
+    numbered = dense_index(inserts, ["_order", *(c for c in fields if c in edits.columns)], "_pos").withColumn(key, (F.lit(top) + F.col("_pos")).cast(target.schema[key].dataType))
     return merged.unionByName(numbered.select(key, *fields))
 
 

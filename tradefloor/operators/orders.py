@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradefloor.functions.versions import write_version
+
 STATUSES = ["pending", "confirmed", "processing", "shipped", "completed", "cancelled"]
 CANCELLABLE = ["pending", "confirmed"]
 
@@ -12,8 +14,7 @@ CANCELLABLE = ["pending", "confirmed"]
 def _latest(cond: Column, value: Column) -> Column:
     """Value of the highest-seq event meeting ``cond`` that carries a value.
 
-    An event whose value is missing (a status change without a status, a
-    shipping edit without a cost) sets nothing.
+    A status change without a status sets nothing.
     """
     return F.max(F.when(cond & value.isNotNull(), F.struct(F.col("seq"), value.alias("v"))))["v"]
 
@@ -23,7 +24,7 @@ def order_state(order_events: DataFrame) -> DataFrame:
 
     A shipping quote above zero confirms the order; a payment moves it to
     processing; a cancel cancels it; staff may set any status or edit the
-    shipping cost.  Later events (by seq) overwrite earlier ones.
+    shipping cost, a missing one counting as 0.  Later events (by seq) overwrite earlier ones.
     """
     ev = order_events.select("order_id", "seq", "ts", "action", "status", "shipping_cost").distinct()
     act = F.col("action")
@@ -38,7 +39,7 @@ def order_state(order_events: DataFrame) -> DataFrame:
     sets_shipping = quote | (act == "edit_shipping")
     return ev.groupBy("order_id").agg(
         _latest(sets_status, status_value).alias("status"),
-        _latest(sets_shipping, F.col("shipping_cost")).alias("shipping_cost"),
+        _latest(sets_shipping, F.coalesce("shipping_cost", F.lit(0))).alias("shipping_cost"),
         _latest(quote, F.col("ts")).alias("confirmed_at"),
         _latest(act == "confirm_payment", F.col("ts")).alias("paid_at"),
         _latest(act == "cancel", F.col("ts")).alias("cancelled_at"),
@@ -46,6 +47,46 @@ def order_state(order_events: DataFrame) -> DataFrame:
     )
 
 
+def current_orders(orders: DataFrame, order_events: DataFrame) -> DataFrame:
+    """Stored orders brought up to date with their events; what no event sets keeps its stored value.
+
+    A new shipping cost also gives a new grand total.  ``updated_at`` is the
+    time of the last event (by seq) that set something.  Events of unknown
+    orders change nothing.
+    """
+    kind = F.col("action")
+    sets = (
+        kind.isin("confirm_payment", "cancel", "edit_shipping")
+        | ((kind == "quote_shipping") & (F.coalesce("shipping_cost", F.lit(0)) > 0))
+        | ((kind == "set_status") & F.col("status").isNotNull())
+    )
+    touched = order_events.where(sets).groupBy(F.col("order_id").alias("id")).agg(F.max_by("ts", "seq").alias("_updated_at"))
+    fields = ("status", "shipping_cost", "confirmed_at", "paid_at", "cancelled_at")
+    state = order_state(order_events).select(F.col("order_id").alias("id"), *(F.col(c).alias(f"_{c}") for c in fields))
+    now = orders.join(state, "id", "left").join(touched, "id", "left")
+    return now.select(
+        "id", F.coalesce("_status", "status").alias("status"), "total",
+        F.coalesce("_shipping_cost", "shipping_cost").alias("shipping_cost"),
+        F.coalesce(F.col("total") + F.col("_shipping_cost"), "grand_total").alias("grand_total"),
+        *(F.coalesce(f"_{c}", c).alias(c) for c in ("confirmed_at", "paid_at", "cancelled_at")),
+        F.when(F.col("_cancelled_at").isNotNull(), "customer").otherwise(F.col("cancelled_by")).alias("cancelled_by"),
+        F.coalesce("_updated_at", "updated_at").alias("updated_at"),
+    )
+
+
+def update_stored_orders(orders: DataFrame, order_events: DataFrame, versions: str, quarantine: str) -> str:
+    """Write the updated orders as a new version below ``versions`` and events of unknown orders to ``quarantine``; return its folder.
+
+    A version counts only when Spark has finished it, so a stopped run leaves
+    readers on the one before (``latest_version``).
+    """
+    unknown = order_events.distinct().join(orders.select(F.col("id").alias("order_id")), "order_id", "left_anti")
+    unknown.write.mode("overwrite").parquet(quarantine)
+    changed = current_orders(orders, order_events)
+    kept = orders.select("id", *(c for c in orders.columns if c not in changed.columns))
+    return write_version(kept.join(changed, "id").select(orders.columns), versions)
+
+
 def order_worklist(orders: DataFrame, status: str = "all", phone: str | None = None) -> DataFrame:
     out = orders
     if status != "all":

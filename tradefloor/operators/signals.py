@@ -7,10 +7,12 @@ volume, history and trend give none.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradefloor.operators.features import DASHBOARD_MIN_BARS, dashboard_features
+from tradefloor.functions.windows import series_window
+from tradefloor.operators.backtest import risk_summary
+from tradefloor.operators.features import DASHBOARD_MIN_BARS, dashboard_features, dashboard_history
 from tradefloor.operators.indicators import rsi_simple_col
 from tradefloor.operators.smoothing import with_recurrences
 
@@ -112,6 +114,45 @@ def recommendation(bars: DataFrame) -> DataFrame:
     return last.select("symbol", "date", score.alias("score"), label.alias("label"), reasons.alias("reasons"))
 
 
+def recommendation_history(bars: DataFrame) -> DataFrame:
+    """Score and label of every bar, as ``recommendation`` would have given them on that day; NULL on the first 19 bars."""
+    history = dashboard_history(bars)
+    parts = score_components(F.col("prob_up"))
+    total = sum((p for p, _ in parts[1:]), parts[0][0])
+    enough = F.col("n_bars") >= DASHBOARD_MIN_BARS
+    return history.select(
+        "symbol", "date", "close", F.col("day_ret").alias("ret"), "n_bars", F.when(enough, total).cast("int").alias("score"), F.when(enough, label_of(total)).alias("label")
+    )
+
+
+def recommendation_backtest(bars: DataFrame) -> DataFrame:
+    """What holding each symbol on the days after a buy label would have earned, against always holding it.
+
+    Days count from the 21st bar, the first whose previous bar has a label.
+    """
+    bought = F.lag("label").over(series_window()).isin(*(name for _, name in LABELS))
+    days = recommendation_history(bars).withColumn("position", F.coalesce(bought, F.lit(False)).cast("int"))
+    days = days.where((F.col("n_bars") > DASHBOARD_MIN_BARS) & F.col("ret").isNotNull())
+    found = risk_summary(days.select("symbol", "date", "ret", "position", (F.col("ret") * F.col("position")).alias("strat")))
+    return found.select(
+        "symbol", F.col("n").alias("days"), "trades", "win_rate", "strategy_return", "market_return", "max_drawdown", F.col("sharpe").alias("strategy_sharpe")
+    )
+
+
+def watchlist_report(bars: DataFrame, members: DataFrame) -> DataFrame:
+    """Each category's symbols ranked by today's score, with the latest close and its change in percent.
+
+    ``members`` holds (category, symbol).  Symbols without a usable bar are left out.
+    """
+    change = (F.col("close") / F.lag("close").over(series_window()) - 1) * 100
+    last = bars.select("symbol", "date", "close", change.alias("change_pct")).groupBy("symbol").agg(
+        F.max_by(F.struct("close", "change_pct"), "date").alias("last")
+    )
+    today = recommendation(bars).join(last, "symbol").select("symbol", "date", "last.*", "score", "label")
+    rank = F.row_number().over(Window.partitionBy("category").orderBy(F.desc_nulls_last("score"), "symbol"))
+    return members.select("category", "symbol").join(today, "symbol").select("category", "symbol", rank.alias("rank"), "date", "close", "change_pct", "score", "label")
+
+
 def write_recommendation_report(report: DataFrame, path: str) -> None:
     """Write the recommendation report as CSV with a header, replacing earlier output."""
     flat = report.select(

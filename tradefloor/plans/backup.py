@@ -23,6 +23,7 @@ MANIFEST = "_manifest"
 
 # Backup collection -> (source table, key column, secret columns to mask).
 COLLECTIONS = {
+    "profile": ("profile", "field", []),
     "products": ("products", "id", []),
     "customers": ("customers", "id", ["pin"]),
     "orders": ("shop_orders", "id", []),
@@ -36,10 +37,15 @@ def masked(df: DataFrame, secrets: list[str]) -> DataFrame:
     return df.select(*[F.when(F.col(c).isNotNull(), F.lit(MASK)).alias(c) if c in secrets else F.col(c) for c in df.columns])
 
 
+def _held(tables: dict[str, DataFrame]) -> dict[str, tuple[str, str, list[str]]]:
+    """The collections whose tables are given."""
+    return {coll: source for coll, source in COLLECTIONS.items() if source[0] in tables}
+
+
 def export_plan(tables: dict[str, DataFrame]) -> DataFrame:
     """(collection, record_id, masked) for every record a backup will hold."""
     out = None
-    for coll, (table, key, secrets) in COLLECTIONS.items():
+    for coll, (table, key, secrets) in _held(tables).items():
         part = tables[table].select(
             F.lit(coll).alias("collection"), F.col(key).cast("string").alias("record_id"), F.lit(bool(secrets)).alias("masked")
         )
@@ -53,10 +59,10 @@ def export_masked(spark: SparkSession, tables: dict[str, DataFrame], backups_roo
     version = version or stamp.strftime("%Y%m%dT%H%M%S%fZ")
     folder = os.path.join(backups_root, f"backup-{version}")
     counts = {}
-    for coll, (table, _key, secrets) in COLLECTIONS.items():
+    for coll, (table, _key, secrets) in _held(tables).items():
         path = os.path.join(folder, coll)
         masked(tables[table], secrets).write.mode("errorifexists").json(path)
-        counts[coll] = spark.read.json(path).count()
+        counts[coll] = spark.read.text(path).count()  # one line a record
     manifest = {"export_date": stamp.isoformat(), "version": FORMAT_VERSION, "collections": counts}
     spark.createDataFrame([(json.dumps(manifest),)], "manifest STRING").coalesce(1).write.mode("errorifexists").text(
         os.path.join(folder, MANIFEST)
@@ -126,10 +132,12 @@ def restore_backup_query(spark: SparkSession, base: str) -> DataFrame:
     The scratch folder lies in the folder that the cluster's machines share.
     """
     from tradefloor.sources.tables import SCHEMAS
+    from tradefloor.streaming.profile import PROFILE_SCHEMA, profile_of, pushed_fields
     from tradefloor.streaming.snapshots import scratch_root
 
     run = scratch_root(spark)
     tables = {t: read_table(spark, base, t) for t in ("products", "customers", "shop_orders", "staff")}
+    tables["profile"] = profile_of(pushed_fields(read_table(spark, base, "snapshots")))
     folder = export_masked(spark, tables, os.path.join(run, "backups"))
-    schemas = {"products": SCHEMAS["products"], "customers": SCHEMAS["customers"], "orders": SCHEMAS["shop_orders"]}
+    schemas = {"products": SCHEMAS["products"], "customers": SCHEMAS["customers"], "orders": SCHEMAS["shop_orders"], "profile": PROFILE_SCHEMA}
     return restore_backup(spark, folder, os.path.join(run, "restored"), schemas, tables)

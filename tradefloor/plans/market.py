@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradefloor.operators import backtest as bt
 from tradefloor.operators import evaluation, features, indicators, performance, signals, smoothing, stats
 from tradefloor.sources.bars import load_bars
+from tradefloor.sources.universe import universe_members
 
 
 def daily_returns(spark: SparkSession, base: str) -> DataFrame:
@@ -227,3 +228,23 @@ def sector_performance(spark: SparkSession, base: str, start: str | None = None,
     from tradefloor.sources.tables import read_table
 
     return performance.sector_performance(load_bars(spark, base), read_table(spark, base, "fundamentals"), start, end)
+
+
+def recommendation_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """The buy labels of the past, followed day by day."""
+    return signals.recommendation_backtest(load_bars(spark, base))
+
+
+def recommendation_history_job(spark: SparkSession, base: str, out_path: str) -> None:
+    """Write the score and label of every bar that has one."""
+    signals.recommendation_history(load_bars(spark, base)).where("label IS NOT NULL").select("symbol", "date", "score", "label").write.mode("overwrite").parquet(out_path)
+
+
+def watchlist_report(spark: SparkSession, base: str) -> DataFrame:
+    """Every watchlist's symbols, best score first."""
+    return signals.watchlist_report(load_bars(spark, base), universe_members(spark, base))
+
+
+def watchlist_report_job(spark: SparkSession, base: str, out_path: str) -> None:
+    """Write the watchlists as CSV with a header, replacing earlier output."""
+    watchlist_report(spark, base).orderBy("category", "rank").write.mode("overwrite").option("header", True).csv(out_path)

@@ -6,7 +6,7 @@ SELECT order_id,
        arg_max(CASE WHEN quote THEN 'confirmed' WHEN action = 'confirm_payment' THEN 'processing'
                     WHEN action = 'cancel' THEN 'cancelled' ELSE status END, seq)
          FILTER (WHERE quote OR action IN ('confirm_payment', 'cancel', 'set_status')) AS status,
-       arg_max(shipping_cost, seq) FILTER (WHERE quote OR action = 'edit_shipping') AS shipping_cost,
+       arg_max(coalesce(shipping_cost, 0), seq) FILTER (WHERE quote OR action = 'edit_shipping') AS shipping_cost,
        arg_max(ts, seq) FILTER (WHERE quote) AS confirmed_at,
        arg_max(ts, seq) FILTER (WHERE action = 'confirm_payment') AS paid_at,
        arg_max(ts, seq) FILTER (WHERE action = 'cancel') AS cancelled_at,

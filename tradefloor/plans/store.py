@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradefloor.operators import carts, catalog, customers, orders, staff
+from tradefloor.operators import carts, catalog, customers, orders, sales, staff
 from tradefloor.sources.tables import read_table
 
 
@@ -117,3 +117,19 @@ def remaining_stock(spark: SparkSession, base: str) -> DataFrame:
 
 def checkout_orders(spark: SparkSession, base: str) -> DataFrame:
     return carts.checkout_orders(_review(spark, base))
+
+
+def current_orders(spark: SparkSession, base: str) -> DataFrame:
+    return orders.current_orders(_t(spark, base, "shop_orders"), _t(spark, base, "order_events"))
+
+
+def merge_customers(spark: SparkSession, base: str) -> DataFrame:
+    return customers.merge_customers(_t(spark, base, "customers"), _t(spark, base, "shop_orders"))
+
+
+def bought_together(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    return sales.bought_together(_t(spark, base, "shop_orders"), n)
+
+
+def sales_report(spark: SparkSession, base: str) -> DataFrame:
+    return sales.sales_report(_t(spark, base, "shop_orders"), _t(spark, base, "products"))
