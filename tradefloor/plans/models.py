@@ -1,16 +1,21 @@
-"""Preparation of per-symbol direction models: chronological splits and robust scaling."""
+"""Per-symbol direction models: splits, scaling, fits, validation, forecasts and the screen built on them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradefloor.functions.lineage import written
+from tradefloor.operators import backtest, classifiers, evaluation, models
 from tradefloor.operators import features as feats
-from tradefloor.operators import models
 from tradefloor.sources.bars import load_bars
+from tradefloor.sources.fundamentals import company_profile
+from tradefloor.sources.universe import universe_members
 
 SCREENER_HOLDOUT = 0.15
 COMPARE_HOLDOUT = 0.20
+MIN_TRAINING_ROWS = 300
+BUY_THRESHOLD = 0.60
 MODEL_FEATURES = [c for c in feats.MODEL_COLUMNS if c not in ("symbol", "date", "ret", "direction")]
 
 
@@ -42,3 +47,108 @@ def robust_scale(spark: SparkSession, base: str) -> DataFrame:
 
     wide = rows.join(stats, "symbol").select("symbol", "date", *[scaled(c).alias(c) for c in MODEL_FEATURES])
     return wide.unpivot(["symbol", "date"], MODEL_FEATURES, "feature", "value")
+
+
+def _inputs(rows: DataFrame, keys: list[str], features: list[str], *kept: str) -> DataFrame:
+    """Scaled model inputs, written once for all steps of a fit."""
+    return written(classifiers.scaled_inputs(rows.select(*keys, "part", "label", *kept, *features), keys, features), "model-inputs")
+
+
+def _fit_report(spark: SparkSession, base: str, model: str) -> DataFrame:
+    """Hold-out figures of one kind of model for every symbol with enough training rows."""
+    split = screener_split(spark, base, SCREENER_HOLDOUT).where("part <> 'latest'")
+    enough = split.where("part = 'train'").groupBy("symbol").count().where(F.col("count") >= MIN_TRAINING_ROWS)
+    rows = _inputs(split.join(enough, "symbol", "left_semi"), ["symbol"], feats.SCREENER_INPUTS)
+    scored = classifiers.MODELS[model](rows, ["symbol"], len(feats.SCREENER_INPUTS)).where("part = 'test'")
+    found = evaluation.classification_report(scored, ["symbol"]).join(evaluation.exact_auc(scored, ["symbol"]), "symbol")
+    return found.select("symbol", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "accuracy", "precision", "recall", "f1", "auc")
+
+
+def fit_logistic(spark: SparkSession, base: str) -> DataFrame:
+    """A logistic direction model per symbol, judged on its held-out bars."""
+    return _fit_report(spark, base, "logistic")
+
+
+def fit_kernel_svm(spark: SparkSession, base: str) -> DataFrame:
+    """A radial-kernel direction model per symbol, judged on its held-out bars."""
+    return _fit_report(spark, base, "kernel")
+
+
+def _compared_split(spark: SparkSession, base: str) -> DataFrame:
+    return models.chronological_split(feats.model_features(load_bars(spark, base), horizon=1, keep_close=True), COMPARE_HOLDOUT)
+
+
+def walk_forward_cv(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy of each model over five folds that only learn from earlier bars: mean and spread per symbol."""
+    folds = classifiers.fold_rows(_compared_split(spark, base).where("part = 'train'"))
+    keys = ["symbol", "fold"]
+    rows = _inputs(folds, keys, MODEL_FEATURES)
+    out = None
+    for name, model in classifiers.MODELS.items():
+        hit = ((F.col("prob_up") > 0.5).cast("int") == F.col("label")).cast("int")
+        accuracy = model(rows, keys, len(MODEL_FEATURES)).where("part = 'test'").groupBy(*keys).agg(F.avg(hit).alias("accuracy"))
+        found = accuracy.groupBy("symbol").agg(F.avg("accuracy").alias("cv_mean"), F.stddev_pop("accuracy").alias("cv_std"))
+        found = found.select("symbol", F.lit(name).alias("model"), "cv_mean", "cv_std")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def predict_latest(spark: SparkSession, base: str) -> DataFrame:
+    """The next day's direction for each symbol, by the model that did best on its held-out bars (ties: the earlier one)."""
+    bars = load_bars(spark, base)
+    rows = _inputs(_compared_split(spark, base), ["symbol"], MODEL_FEATURES, "date")
+    last = rows.groupBy("symbol").agg(F.max("date").alias("date"))
+    out = None
+    for place, model in enumerate(classifiers.MODELS.values()):
+        scored = model(rows, ["symbol"], len(MODEL_FEATURES))
+        auc = evaluation.exact_auc(scored.where("part = 'test'"), ["symbol"]).select("symbol", F.struct(F.coalesce("auc", F.lit(-1.0)), F.lit(-place)).alias("rank"))
+        found = scored.join(last, ["symbol", "date"]).join(auc, "symbol").select("symbol", "prob_up", "rank")
+        out = found if out is None else out.unionByName(found)
+    best = out.groupBy("symbol").agg(F.max_by("prob_up", "rank").alias("prob_up"))
+    closes = bars.groupBy("symbol").agg(F.max("date").alias("date"), F.max_by("close", "date").alias("close"))
+    return closes.join(best, "symbol").select(
+        "symbol", "date", "close", (F.col("prob_up") > 0.5).cast("int").alias("predicted"), "prob_up",
+        (1 - F.col("prob_up")).alias("prob_down"), F.greatest("prob_up", 1 - F.col("prob_up")).alias("confidence"),
+    )
+
+
+def _screened(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Screener rows of all listed watchlist symbols, and each symbol's number of them (0 included)."""
+    symbols = universe_members(spark, base).select("symbol").distinct()
+    rows = screener_split(spark, base, SCREENER_HOLDOUT).join(symbols, "symbol", "left_semi")
+    counts = feats.screener_features(load_bars(spark, base)).groupBy("symbol").agg(F.count("*").alias("n_rows"))
+    return rows, symbols.join(counts, "symbol", "left").fillna(0, "n_rows")
+
+
+def sector_screen(spark: SparkSession, base: str, sector: str | None = None, min_market_cap: int = 0, max_pe: float = 20.0) -> DataFrame:
+    """Watchlist symbols with sound fundamentals, best forecast first, with the forecast's held-out backtest.
+
+    A symbol passes with a known market cap of at least ``min_market_cap`` and
+    a price-earnings ratio above 0 and at most ``max_pe``.
+    """
+    rows, counts = _screened(spark, base)
+    rows = rows.join(counts.where(F.col("n_rows") >= MIN_TRAINING_ROWS), "symbol", "left_semi").withColumn("last_rsi", F.col("rsi"))
+    inputs = _inputs(rows, ["symbol"], feats.SCREENER_INPUTS, "date", "price", "ret", "last_rsi")
+    scored = written(classifiers.logistic_model(inputs, ["symbol"], len(feats.SCREENER_INPUTS)), "screen-scores")
+    last = scored.groupBy("symbol").agg(F.max_by(F.struct("date", "price", "last_rsi", "prob_up"), "date").alias("last")).select("symbol", "last.*")
+    held = backtest.total_returns(backtest.strategy_frame(scored.where("part <> 'train'"), BUY_THRESHOLD))
+    profile = company_profile(spark, base).select("symbol", "sector", "market_cap", "trailing_pe")
+    profile = profile.where((F.col("market_cap") >= min_market_cap) & (F.col("trailing_pe") > 0) & (F.col("trailing_pe") <= max_pe))
+    if sector is not None:
+        profile = profile.where(F.col("sector") == sector)
+    found = last.join(held, "symbol").join(profile, "symbol").select(
+        "symbol", F.col("date").alias("last_date"), F.col("price").alias("last_price"), "last_rsi", (F.col("prob_up") * 100).alias("prob_up_pct"),
+        (F.col("strategy_return") * 100).alias("strategy_return_pct"), (F.col("market_return") * 100).alias("buy_hold_return_pct"), "sector", "market_cap", "trailing_pe",
+    )
+    strategy = F.col("strategy_return_pct")
+    candidate = (F.col("prob_up_pct") >= 65) & (F.col("last_rsi") < 70) & (strategy > 0) & (strategy >= F.col("buy_hold_return_pct"))
+    columns = [*found.columns[:7], candidate.alias("candidate"), *found.columns[7:]]
+    return found.select(columns).orderBy(F.desc("prob_up_pct"), "symbol")
+
+
+def sector_screen_job(spark: SparkSession, base: str, screen_path: str, rejects_path: str) -> None:
+    """Write the ranked screen as CSV with a header, and the symbols with too little history with the reason; both replace earlier output."""
+    _, counts = _screened(spark, base)
+    reason = F.format_string(f"Only %d complete bars; at least {MIN_TRAINING_ROWS} are needed", "n_rows")
+    counts.where(F.col("n_rows") < MIN_TRAINING_ROWS).select("symbol", reason.alias("reason")).write.mode("overwrite").parquet(rejects_path)
+    sector_screen(spark, base).write.mode("overwrite").option("header", True).csv(screen_path)
