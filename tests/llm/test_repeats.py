@@ -77,3 +77,10 @@ def test_rows_that_repeat_an_id_keep_one_copy_of_every_text(documents):
         assert out[:4] == [(0, a), (0, a), (1, a), (1, a)]
         assert {t for i, t in out if i == 2} in ({b + shared, c}, {b, shared + c})
         assert [t for i, t in out if i > 2] == ["", "z", "z"]
+
+
+def test_columns_named_like_a_steps_own_stay(spark):
+    names = ["_id", "_found", "_of_text", "_text_id", "other_0", "start"]
+    docs = spark.createDataFrame([(i, "0123456789" * 12, 0, *range(i, i + 6)) for i in range(3)], "doc_id BIGINT, text STRING, n_chars BIGINT, " + ", ".join(f"{n} INT" for n in names))
+    found = without_repeats(docs)
+    assert found.columns == docs.columns and found.drop("text", "n_chars").exceptAll(docs.drop("text", "n_chars")).isEmpty()

@@ -44,3 +44,12 @@ def test_balanced_shards_are_not_rewritten(spark, tmp_path):
     assert changed == [] and {(r.doc_id % 2, r.shard) for r in placed.collect()} == {(0, 0), (1, 1)}
     placed, changed = reshard(docs.where("false"), "old", 2, f"{tmp_path}/none")
     assert changed == [] and placed.collect() == []
+
+
+def test_no_column_is_lost(spark, tmp_path):
+    names = ["_id", "_size", "_old", "_place", "_row", "_of", "_lasts"]
+    rows = [(i, "x" * i, f"part-{i % 2}", *range(i, i + 7)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, file STRING, " + ", ".join(f"{n} INT" for n in names))
+    placed, _ = reshard(docs, "file", 3, f"{tmp_path}/new")
+    assert placed.columns == [*docs.columns, "shard"] and placed.drop("shard").exceptAll(docs).isEmpty() and placed.count() == 40
+    assert reshard(docs.limit(0), "file", 3, f"{tmp_path}/none")[0].columns == [*docs.columns, "shard"]

@@ -276,9 +276,12 @@ def map_repeats(
     new_fields = docs.sparkSession.createDataFrame([], schema).schema
     new_names = new_fields.names
     docs = docs.withColumns({"doc_id": F.col("doc_id").cast("bigint"), "text": F.col("text").cast("string")})
-    joined = _with_texts(docs, repeated_spans(docs, window), ["start", "windows"])
     others = [c for c in docs.columns if c not in new_names]
     result = docs.select(*others).schema
+    # Further columns travel under other names, so none can clash with a step's own.
+    names = {c: c if c in ("doc_id", "text") else f"other_{i}" for i, c in enumerate(docs.columns)}
+    docs = docs.toDF(*names.values())
+    joined = _with_texts(docs, repeated_spans(docs, window), ["start", "windows"])
     for field in new_fields:
         result = result.add(field)
     types = [f.type for f in to_arrow_schema(new_fields)]
@@ -287,7 +290,7 @@ def map_repeats(
         for batch in batches:
             rows = [convert(t.as_py(), removed_ranges(f, window)) for t, f in zip(batch.column("text"), batch.column("_found"))]
             new = zip(*rows) if rows else [()] * len(new_names)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *(pa.array(v, t) for v, t in zip(new, types))], [*others, *new_names])
+            yield pa.RecordBatch.from_arrays([*(batch.column(names[c]) for c in others), *(pa.array(v, t) for v, t in zip(new, types))], [*others, *new_names])
 
     return joined.mapInArrow(run, result)
 

@@ -83,12 +83,14 @@ def reshard(docs: DataFrame, old_shard: str, shards: int, path: str) -> tuple[Da
     text has none.  Rows with equal ids and sizes stay together, and null ids
     count as one.  An empty table writes nothing.
     """
-    docs = docs.withColumns({"_size": _size(), "_old": F.col(old_shard).cast("string")})
-    docs = docs.withColumn("_place", _place())
+    own = [F.col("_row")[c].alias(c) for c in docs.columns if c != "shard"]
+    # The rows travel whole, so none of their columns can clash with a step's own.
+    docs = docs.select(F.struct("*").alias("_row"), "doc_id", _size().alias("_size"), F.col(old_shard).cast("string").alias("_old"))
+    docs = docs.select("_row", "_size", "_old", _place().alias("_place"))
     rows = written(docs.select("_old", "_place", "_size"), "document-sizes")
     totals = sorted((r[0] or "", r[1], r[0]) for r in rows.groupBy("_old").agg(F.sum("_size")).collect())  # one row per old shard
     if not totals:
-        return docs.select(*[c for c in docs.columns if c[0] != "_"], F.lit(0).alias("shard")), []
+        return docs.select(*own, F.lit(0).alias("shard")), []
     held = np.array([t[1] for t in totals])
     capacity = np.full(shards, held.sum() // shards) + (np.arange(shards) < held.sum() % shards)
     flow = cheapest_flows(held, capacity, 1.0 - np.eye(len(held), shards))
@@ -120,7 +122,7 @@ def reshard(docs: DataFrame, old_shard: str, shards: int, path: str) -> tuple[Da
 
     assigned = docs.join(F.broadcast(lasts), F.col("_old").eqNullSafe(F.col("_of")))
     assigned = assigned.withColumn("shard", F.filter("_lasts", lambda c: c["last"] >= F.col("_place"))[0]["shard"])
-    assigned = assigned.select(*[c for c in docs.columns if c[0] != "_" and c != "shard"], "shard")
+    assigned = assigned.select(*own, "shard")
     unchanged = [i for i, stays in enumerate(same) if stays]
     assigned.where(~F.col("shard").isin(unchanged)).write.partitionBy("shard").parquet(path)
     changed = spark.read.schema(assigned.schema).parquet(path)
