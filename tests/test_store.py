@@ -44,6 +44,31 @@ def _replay(events, stock):
     return lines, checked
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd_tables"])
+def test_abandoned_carts_match_sequential_replays(spark, which, request):
+    base = request.getfixturevalue(which)
+    events, products = (read_table(spark, base, name) for name in ("cart_events", "products"))
+    stock = {r.id: r.stock for r in products.collect()}
+    accepted = {r.cart_id for r in carts.build_orders(carts.checkout_review(events, products)).collect()}
+    want = {p: [0, 0, 0, 0] for p in stock}
+    by_cart = {}
+    for r in events.select("cart_id", "seq", "product_id", "action", "delta").collect():
+        by_cart.setdefault(r.cart_id, []).append(r.asDict())
+    for cart, evs in by_cart.items():
+        lines, checked = _replay(evs, stock)
+        end = min((e["seq"] for e in evs if e["action"] == "checkout"), default=10**9)
+        for p in {e["product_id"] for e in evs if e["action"] == "add" and e["seq"] < end and stock.get(e["product_id"])}:
+            want[p][0] += 1
+        for p, q in lines.items():
+            want[p][1] += cart in accepted
+            want[p][2] += not checked
+            want[p][3] += 0 if checked else q
+    found = carts.abandoned_carts(events, products).collect()
+    assert {r.id: [r.added, r.ordered, r.abandoned, r.abandoned_units] for r in found} == want
+    price = {r.id: r.price for r in products.collect()}
+    assert all(r.abandoned_value == r.abandoned_units * price[r.id] and r.added >= r.ordered + r.abandoned for r in found)
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd_tables"])
 def test_cart_state_matches_sequential_replay(spark, which, request):
     base = request.getfixturevalue(which)

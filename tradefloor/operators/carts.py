@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradefloor.functions.columns import blank_to_null
+from tradefloor.functions.columns import blank_to_null, strip
+from tradefloor.functions.lineage import written
 
 LINE_ACTIONS = ("add", "update", "remove")
 
@@ -105,7 +106,11 @@ def price_carts(cart_events: DataFrame, products: DataFrame) -> DataFrame:
 
 def checkout_review(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     """Per checked-out cart: its priced lines, recipient and rejection reasons."""
-    r = replay(cart_events, products)
+    return reviewed(replay(cart_events, products))
+
+
+def reviewed(r: DataFrame) -> DataFrame:
+    """``checkout_review`` of carts that are already replayed."""
     line = F.col("product_id").isNotNull() & (F.col("qty") > 0)
     per_cart = r.groupBy("cart_id").agg(
         F.max(F.when(F.col("product_id").isNull(), F.struct("checkout_ts", "recipient"))).alias("_chk"),
@@ -139,7 +144,7 @@ def build_orders(review: DataFrame) -> DataFrame:
     """Pending orders for accepted carts, lines sorted by product id."""
     accepted = review.where(F.size("reasons") == 0)
     r = F.col("recipient")
-    customer = F.struct(F.trim(r["name"]).alias("name"), F.trim(r["phone"]).alias("phone"), F.trim(r["address"]).alias("address"))
+    customer = F.struct(strip(r["name"]).alias("name"), strip(r["phone"]).alias("phone"), strip(r["address"]).alias("address"))
     return accepted.select(
         "cart_id", "items", "total", F.lit("pending").alias("status"), customer.alias("customer"),
         F.col("checkout_ts").alias("created_at"),
@@ -158,3 +163,30 @@ def checkout_orders(review: DataFrame) -> DataFrame:
     """Outcome per checked-out cart: accepted, total (NULL when rejected) and reasons."""
     accepted = F.size("reasons") == 0
     return review.select("cart_id", accepted.alias("accepted"), F.when(accepted, F.col("total")).alias("total"), "reasons")
+
+
+def abandoned_carts(cart_events: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product: carts that took it in, ordered it or were left with it without a checkout, and what was left.
+
+    A product enters a cart with the first ``add`` before the checkout that
+    finds it in stock; later removal doesn't undo that.  Carts whose checkout
+    is rejected count only as having taken it in.
+    """
+    replayed = written(replay(cart_events, products), "replayed-carts")
+    events = distinct_events(cart_events)
+    checkouts = events.where("action = 'checkout'").groupBy("cart_id").agg(F.min("seq").alias("end"))
+    adds = events.where("action = 'add'").groupBy("cart_id", "product_id").agg(F.min("seq").alias("seq"))
+    entered = adds.join(checkouts, "cart_id", "left").where("end IS NULL OR seq < end")
+    added = entered.groupBy("product_id").agg(F.count("*").alias("added"))
+    items = reviewed(replayed).where(F.size("reasons") == 0).select(F.inline("items"))
+    ordered = items.groupBy("product_id").agg(F.count("*").alias("ordered"))
+    left = replayed.where("product_id IS NOT NULL AND qty > 0 AND NOT checked_out")
+    left = left.groupBy("product_id").agg(F.count("*").alias("abandoned"), F.sum("qty").alias("abandoned_units"))
+    out = products.select(F.col("id").alias("product_id"), "price", "stock")
+    for part in (added, ordered, left):
+        out = out.join(part, "product_id", "left")
+    out = out.fillna(0, ["added", "ordered", "abandoned", "abandoned_units"])
+    return out.select(
+        F.col("product_id").alias("id"), F.when(F.col("stock") > 0, F.col("added")).otherwise(F.lit(0)).cast("bigint").alias("added"),
+        "ordered", "abandoned", "abandoned_units", (F.col("abandoned_units") * F.col("price")).alias("abandoned_value"),
+    )

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradefloor.functions.columns import local_date
+from tradefloor.functions.ordering import dense_index
+from tradefloor.operators.customers import phone_number
 
 
 def bought_together(orders: DataFrame, n: int = 5) -> DataFrame:
@@ -45,3 +49,33 @@ def sales_report(orders: DataFrame, products: DataFrame) -> DataFrame:
         rows = of_order.groupBy("month", *keys).agg(F.count("*").alias("orders"), *sums).withColumn("level", F.lit(level))
         out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
     return out.select("month", "level", "category", "product_id", "orders", "units", "revenue")
+
+
+def restock_list(products: DataFrame, orders: DataFrame, as_of: str, days: int = 30) -> DataFrame:
+    """Products that sold more in the ``days`` before ``as_of`` than is in stock, those that run out first on top."""
+    end = datetime.fromisoformat(as_of)
+    end = end.replace(tzinfo=end.tzinfo or timezone.utc)
+    recent = orders.where(F.col("created_at").between(F.lit(end - timedelta(days=days)), F.lit(end)) & (F.col("status") != "cancelled"))
+    sold = recent.select(F.explode("items").alias("line")).groupBy(F.col("line.product_id").alias("id")).agg(F.sum("line.qty").alias("sold"))
+    short = products.select("id", "name", "stock").join(sold, "id").where("sold > stock")
+    found = short.select("id", "name", "stock", "sold", (F.col("sold") - F.col("stock")).alias("missing"), (F.lit(float(days)) * F.col("stock") / F.col("sold")).alias("days_left"))
+    ranked = dense_index(found, [F.col("days_left"), F.desc("missing"), F.col("id")], "rank")
+    return ranked.select("id", F.col("rank").cast("int").alias("rank"), "name", "stock", "sold", "missing", "days_left")
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first order and month since: how many of these customers ordered, and for how much.
+
+    A customer is a phone number.  Every month up to the last one with an
+    order has a row, also where nobody came back.
+    """
+    counted = orders.where("status <> 'cancelled'").select(phone_number(F.col("customer.phone")).alias("number"), F.trunc(local_date("created_at"), "month").alias("month"), "total")
+    monthly = counted.where("number IS NOT NULL").groupBy("number", "month").agg(F.sum("total").alias("spent"))
+    first = monthly.groupBy("number").agg(F.min("month").alias("cohort"))
+    months_since = F.months_between("month", "cohort").cast("int").alias("month_no")
+    active = monthly.join(first, "number").groupBy("cohort", months_since).agg(F.count("*").alias("active"), F.sum("spent").alias("spent"))
+    last = monthly.agg(F.max("month").alias("last"))
+    cohorts = first.groupBy("cohort").agg(F.count("*").alias("customers")).join(F.broadcast(last))  # one row
+    grid = cohorts.select("cohort", "customers", F.explode(F.sequence(F.lit(0), F.months_between("last", "cohort").cast("int"))).alias("month_no"))
+    out = grid.join(active, ["cohort", "month_no"], "left").fillna(0, ["active", "spent"])
+    return out.select("cohort", "month_no", "customers", "active", (F.col("active") / F.col("customers")).alias("share"), "spent")

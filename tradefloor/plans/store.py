@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradefloor.operators import carts, catalog, customers, orders, sales, staff
+from tradefloor.operators import audit, carts, catalog, customers, orders, sales, staff
 from tradefloor.sources.tables import read_table
 
 
@@ -133,3 +133,20 @@ def bought_together(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
 
 def sales_report(spark: SparkSession, base: str) -> DataFrame:
     return sales.sales_report(_t(spark, base, "shop_orders"), _t(spark, base, "products"))
+
+
+def abandoned_carts(spark: SparkSession, base: str) -> DataFrame:
+    return carts.abandoned_carts(_t(spark, base, "cart_events"), _t(spark, base, "products"))
+
+
+def restock_list(spark: SparkSession, base: str, as_of: str = customers.DEFAULT_AS_OF) -> DataFrame:
+    return sales.restock_list(_t(spark, base, "products"), _t(spark, base, "shop_orders"), as_of)
+
+
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    return sales.customer_retention(_t(spark, base, "shop_orders"))
+
+
+def store_audit(spark: SparkSession, base: str) -> DataFrame:
+    names = ("shop_orders", "order_events", "cart_events", "products", "categories", "customers", "staff", "referral_codes")
+    return audit.store_audit({name: _t(spark, base, name) for name in names})
