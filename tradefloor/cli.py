@@ -2,6 +2,7 @@
 
     python -m tradefloor.cli ingest --tables DIR --out DIR
     python -m tradefloor.cli recommendation --tables DIR --out DIR
+    python -m tradefloor.cli risk-report --tables DIR --out DIR --run ID
     python -m tradefloor.cli clean-products --tables DIR --out DIR
     python -m tradefloor.cli backup --tables DIR --out DIR
     python -m tradefloor.cli restore --backup DIR --tables DIR --out DIR
@@ -29,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--source")
     parser.add_argument("--backup")
     parser.add_argument("--master")
+    parser.add_argument("--run")
     args = parser.parse_args(argv)
     spark = get_session(args.master)
     out = args.out
@@ -41,6 +43,12 @@ def main(argv: list[str] | None = None) -> None:
         from tradefloor.plans.market import recommendation_report
 
         recommendation_report(spark, args.tables, os.path.join(out, "recommendation_csv"))
+    elif args.job == "risk-report":
+        from tradefloor.plans.models import append_run, risk_report
+
+        if not args.run:
+            parser.error("risk-report needs --run, the name of this run in the log")
+        append_run(risk_report(spark, args.tables, args.run), os.path.join(out, "risk_log"))
     elif args.job == "clean-products":
         from tradefloor.plans.store import clean_products_job
 

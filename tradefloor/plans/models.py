@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradefloor.functions.lineage import written
-from tradefloor.operators import backtest, classifiers, evaluation, models
+from tradefloor.functions.windows import series_window
+from tradefloor.operators import backtest, classifiers, evaluation, models, trees
 from tradefloor.operators import features as feats
+from tradefloor.operators.indicators import with_returns
 from tradefloor.sources.bars import load_bars
 from tradefloor.sources.fundamentals import company_profile
 from tradefloor.sources.universe import universe_members
@@ -54,24 +58,29 @@ def _inputs(rows: DataFrame, keys: list[str], features: list[str], *kept: str) -
     return written(classifiers.scaled_inputs(rows.select(*keys, "part", "label", *kept, *features), keys, features), "model-inputs")
 
 
-def _fit_report(spark: SparkSession, base: str, model: str) -> DataFrame:
+def _fit_report(spark: SparkSession, base: str, model: Callable[[DataFrame, list[str], int], DataFrame]) -> DataFrame:
     """Hold-out figures of one kind of model for every symbol with enough training rows."""
     split = screener_split(spark, base, SCREENER_HOLDOUT).where("part <> 'latest'")
     enough = split.where("part = 'train'").groupBy("symbol").count().where(F.col("count") >= MIN_TRAINING_ROWS)
-    rows = _inputs(split.join(enough, "symbol", "left_semi"), ["symbol"], feats.SCREENER_INPUTS)
-    scored = classifiers.MODELS[model](rows, ["symbol"], len(feats.SCREENER_INPUTS)).where("part = 'test'")
+    rows = _inputs(split.join(enough, "symbol", "left_semi"), ["symbol"], feats.SCREENER_INPUTS, "date")
+    scored = model(rows, ["symbol"], len(feats.SCREENER_INPUTS)).where("part = 'test'")
     found = evaluation.classification_report(scored, ["symbol"]).join(evaluation.exact_auc(scored, ["symbol"]), "symbol")
     return found.select("symbol", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "accuracy", "precision", "recall", "f1", "auc")
 
 
 def fit_logistic(spark: SparkSession, base: str) -> DataFrame:
     """A logistic direction model per symbol, judged on its held-out bars."""
-    return _fit_report(spark, base, "logistic")
+    return _fit_report(spark, base, classifiers.logistic_model)
 
 
 def fit_kernel_svm(spark: SparkSession, base: str) -> DataFrame:
     """A radial-kernel direction model per symbol, judged on its held-out bars."""
-    return _fit_report(spark, base, "kernel")
+    return _fit_report(spark, base, classifiers.kernel_model)
+
+
+def fit_forest(spark: SparkSession, base: str) -> DataFrame:
+    """A random forest direction model per symbol, judged on its held-out bars."""
+    return _fit_report(spark, base, trees.forest_model)
 
 
 def _compared_split(spark: SparkSession, base: str) -> DataFrame:
@@ -152,3 +161,50 @@ def sector_screen_job(spark: SparkSession, base: str, screen_path: str, rejects_
     reason = F.format_string(f"Only %d complete bars; at least {MIN_TRAINING_ROWS} are needed", "n_rows")
     counts.where(F.col("n_rows") < MIN_TRAINING_ROWS).select("symbol", reason.alias("reason")).write.mode("overwrite").parquet(rejects_path)
     sector_screen(spark, base).write.mode("overwrite").option("header", True).csv(screen_path)
+
+
+def _forecasts(spark: SparkSession, base: str, holdout: float) -> DataFrame:
+    """Logistic forecasts for all screener rows of the symbols with enough of them."""
+    split = screener_split(spark, base, holdout)
+    counts = feats.screener_features(load_bars(spark, base)).groupBy("symbol").agg(F.count("*").alias("n_rows"))
+    rows = split.join(counts.where(F.col("n_rows") >= MIN_TRAINING_ROWS), "symbol", "left_semi").withColumn("last_rsi", F.col("rsi"))
+    inputs = _inputs(rows, ["symbol"], feats.SCREENER_INPUTS, "date", "price", "ret", "last_rsi")
+    return written(classifiers.logistic_model(inputs, ["symbol"], len(feats.SCREENER_INPUTS)), "forecasts")
+
+
+def risk_report(spark: SparkSession, base: str, run_id: str = "latest", threshold: float = BUY_THRESHOLD) -> DataFrame:
+    """Each symbol's forecast with what trading on it would have earned and risked on the held-out last fifth of its bars."""
+    scored = _forecasts(spark, base, COMPARE_HOLDOUT)
+    last = scored.groupBy("symbol").agg(F.max_by(F.struct("date", "price", "last_rsi", "prob_up"), "date").alias("last")).select("symbol", "last.*")
+    quality = evaluation.classification_report(scored.where("part = 'test'"), ["symbol"]).select("symbol", "accuracy", "precision")
+    held = backtest.strategy_frame(scored.where("part <> 'train'"), threshold)
+    risks = backtest.risk_summary(held)
+    percent = lambda source, name: (F.col(source) * 100).alias(name)
+    return last.join(quality, "symbol").join(risks, "symbol").select(
+        F.lit(run_id).alias("run_id"), "symbol", F.col("date").alias("last_date"), F.col("price").alias("last_price"), "last_rsi", "accuracy", "precision",
+        percent("prob_up", "prob_up_pct"), (100 - F.col("prob_up") * 100).alias("prob_down_pct"), percent("strategy_return", "strategy_return_pct"),
+        percent("market_return", "buy_hold_return_pct"), "trades", percent("win_rate", "win_rate_pct"), percent("strategy_cagr", "strategy_cagr_pct"),
+        percent("market_cagr", "buy_hold_cagr_pct"), percent("max_drawdown", "max_drawdown_pct"), "sharpe",
+    )
+
+
+def append_run(report: DataFrame, log_path: str) -> None:
+    """Add a report's rows to the log of all runs.
+
+    The log has a folder per ``run_id``.  A run that is repeated, after a stop
+    or by mistake, replaces its own rows and leaves those of other runs alone.
+    """
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(log_path)
+
+
+def forecast_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Per tenth of forecast probability: how often and how much prices rose the next day, on held-out bars."""
+    scored = _forecasts(spark, base, SCREENER_HOLDOUT).where("part = 'test'").select("symbol", "date", "prob_up", "label")
+    returns = with_returns(load_bars(spark, base).select("symbol", "date", "close"))
+    following = returns.select("symbol", "date", F.lead("ret").over(series_window()).alias("next_ret"))
+    band = F.least(F.floor(F.col("prob_up") * 10), F.lit(9)).cast("int").alias("band")
+    found = scored.join(following, ["symbol", "date"]).groupBy(band).agg(
+        F.count("*").alias("n"), F.avg("prob_up").alias("mean_prob"), F.avg("label").alias("up_share"), F.avg("next_ret").alias("mean_ret")
+    )
+    bands = spark.range(10).select(F.col("id").cast("int").alias("band"))
+    return bands.join(found, "band", "left").fillna(0, "n").orderBy("band")
