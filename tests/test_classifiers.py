@@ -92,13 +92,3 @@ def test_run_log_holds_each_run_once(spark, sf001, tmp_path):
     counts = {r.run_id: r["count"] for r in spark.read.parquet(log).groupBy("run_id").count().collect()}
     assert counts == {"monday": report.count(), "tuesday": report.count()} and report.count() > 0
     assert report.where("max_drawdown_pct > 0 OR win_rate_pct NOT BETWEEN 0 AND 100 OR abs(prob_up_pct + prob_down_pct - 100) > 1e-9").isEmpty()
-
-
-def test_calibration_counts_every_held_out_forecast(spark, sf001):
-    found = models.forecast_calibration(spark, sf001).toPandas()
-    held = models.screener_split(spark, sf001, 0.15).where("part = 'test'").groupBy().agg(F.count("*"), F.sum("label")).first()
-    assert found["band"].tolist() == list(range(10)) and found["n"].sum() == held[0]
-    assert (found["n"] * found["up_share"]).sum() == pytest.approx(held[1])
-    assert found[found["n"] == 0][["mean_prob", "up_share", "mean_ret"]].isna().all(axis=None)
-    filled = found[found["n"] > 0]
-    assert ((filled["mean_prob"] * 10 + 1e-9).astype(int).clip(upper=9) == filled["band"]).all()

@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradefloor.functions.lineage import written
-from tradefloor.functions.windows import series_window
 from tradefloor.operators import backtest, classifiers, evaluation, models, trees
 from tradefloor.operators import features as feats
-from tradefloor.operators.indicators import with_returns
 from tradefloor.sources.bars import load_bars
 from tradefloor.sources.fundamentals import company_profile
 from tradefloor.sources.universe import universe_members
@@ -195,16 +193,3 @@ def append_run(report: DataFrame, log_path: str) -> None:
     or by mistake, replaces its own rows and leaves those of other runs alone.
     """
     report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(log_path)
-
-
-def forecast_calibration(spark: SparkSession, base: str) -> DataFrame:
-    """Per tenth of forecast probability: how often and how much prices rose the next day, on held-out bars."""
-    scored = _forecasts(spark, base, SCREENER_HOLDOUT).where("part = 'test'").select("symbol", "date", "prob_up", "label")
-    returns = with_returns(load_bars(spark, base).select("symbol", "date", "close"))
-    following = returns.select("symbol", "date", F.lead("ret").over(series_window()).alias("next_ret"))
-    band = F.least(F.floor(F.col("prob_up") * 10), F.lit(9)).cast("int").alias("band")
-    found = scored.join(following, ["symbol", "date"]).groupBy(band).agg(
-        F.count("*").alias("n"), F.avg("prob_up").alias("mean_prob"), F.avg("label").alias("up_share"), F.avg("next_ret").alias("mean_ret")
-    )
-    bands = spark.range(10).select(F.col("id").cast("int").alias("band"))
-    return bands.join(found, "band", "left").fillna(0, "n").orderBy("band")
