@@ -1,9 +1,12 @@
 """Fits of all symbols at once, against plain solvers and planted rules."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tradefloor.functions.lineage import shared_dir
 from tradefloor.operators.classifiers import fit_weights, fold_rows, kernel_model, logistic_model
 from tradefloor.plans import models
 from tradefloor.sources.bars import load_bars
@@ -67,6 +70,17 @@ def test_reports_cover_the_symbols_with_history(spark, sf001):
         assert found["accuracy"].between(0.3, 0.8).all()
 
 
+def written_bytes(spark):
+    return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(shared_dir(spark).removeprefix("file:")) for name in names)
+
+
+def test_validation_keeps_no_copies_of_its_inputs(spark, sf001):
+    before = written_bytes(spark)
+    found = models.walk_forward_cv(spark, sf001).toPandas()
+    assert set(found["model"]) == {"logistic", "kernel"} and found["cv_mean"].between(0.3, 0.8).all()
+    assert written_bytes(spark) == before
+
+
 def test_forecasts_have_the_last_bar(spark, sf001):
     found = {r.symbol: r for r in models.predict_latest(spark, sf001).collect()}
     last = {r.symbol: r for r in load_bars(spark, sf001).groupBy("symbol").agg(F.max("date").alias("date"), F.max_by("close", "date").alias("close")).collect()}
