@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from helpers import bars_frame
 from pyspark.sql import functions as F
 
 from tradefloor.operators import signals
@@ -48,3 +49,10 @@ def test_watchlists_rank_by_score(spark, sf001):
     members = spark.createDataFrame([("x", "AAAA.JK"), ("x", "BBBB.JK"), ("x", "CCCC.JK")], "category STRING, symbol STRING")
     found = [(r.symbol, r.rank, r.close, r.change_pct and round(r.change_pct, 6), r.score, r.label) for r in signals.watchlist_report(bars, members).collect()]
     assert sorted(found) == [("AAAA.JK", 1, 110.0, 10.0, None, "INSUFFICIENT_DATA"), ("BBBB.JK", 2, 7.0, None, None, "INSUFFICIENT_DATA")]
+
+
+def test_watchlists_keep_symbols_whose_close_was_zero(spark):
+    closes = {"AAAA.JK": [5.0, 0.0, 2.0], "BBBB.JK": [0.0, 2.0, 3.0], "CCCC.JK": [1.0, 0.0, 0.0], "DDDD.JK": [4.0, 2.0, 0.0]}
+    members = spark.createDataFrame([("x", symbol) for symbol in closes], "category STRING, symbol STRING")
+    found = {r.symbol: (r.rank, r.close, r.change_pct) for r in signals.watchlist_report(bars_frame(spark, closes), members).collect()}
+    assert found == {"AAAA.JK": (1, 2.0, None), "BBBB.JK": (2, 3.0, 50.0), "CCCC.JK": (3, 0.0, None), "DDDD.JK": (4, 0.0, -100.0)}

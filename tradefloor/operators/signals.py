@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tradefloor.functions.windows import series_window
 from tradefloor.operators.backtest import risk_summary
 from tradefloor.operators.features import DASHBOARD_MIN_BARS, dashboard_features, dashboard_history
-from tradefloor.operators.indicators import rsi_simple_col
+from tradefloor.operators.indicators import daily_return, rsi_simple_col
 from tradefloor.operators.smoothing import with_recurrences
 
 # Score thresholds of the labels, strongest first.
@@ -143,9 +143,9 @@ def watchlist_report(bars: DataFrame, members: DataFrame) -> DataFrame:
     """Each category's symbols ranked by today's score, with the latest close and its change in percent.
 
     ``members`` holds (category, symbol).  Symbols without a usable bar are left out.
+    The change is NULL on a symbol's first bar and after a close of 0.
     """
-    change = (F.col("close") / F.lag("close").over(series_window()) - 1) * 100
-    last = bars.select("symbol", "date", "close", change.alias("change_pct")).groupBy("symbol").agg(
+    last = bars.select("symbol", "date", "close", (daily_return() * 100).alias("change_pct")).groupBy("symbol").agg(
         F.max_by(F.struct("close", "change_pct"), "date").alias("last")
     )
     today = recommendation(bars).join(last, "symbol").select("symbol", "date", "last.*", "score", "label")
